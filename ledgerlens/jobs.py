@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import reports
+from ledgerlens.plans import analytics, audits, cleaning, reports
 from ledgerlens.sources.tables import LedgerTables
 
 
@@ -67,3 +67,176 @@ def product_commission_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def barcode_commission_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.barcode_commission_report(_tables(spark, folder))
+
+
+# ---------------------------------------------------------------- loading and parsing
+
+
+def load_ledger_text(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.load_ledger_text(_tables(spark, folder))
+
+
+def load_catalogue_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.load_catalogue_tables(_tables(spark, folder))
+
+
+def parse_decimal_comma(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.parse_decimal_comma(_tables(spark, folder))
+
+
+def parse_operation_day(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.parse_operation_day(_tables(spark, folder))
+
+
+def ledger_max_date(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.ledger_max_date(_tables(spark, folder))
+
+
+def window_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.window_calendar(_tables(spark, folder))
+
+
+def trailing_window_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.trailing_window_rows(_tables(spark, folder))
+
+
+def row_commission_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.row_commission_metrics(_tables(spark, folder))
+
+
+def first_photo_url(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.first_photo_url_per_card(_tables(spark, folder))
+
+
+def card_photo_link_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.card_photo_link_audit(_tables(spark, folder))
+
+
+def ledger_with_product(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.ledger_with_product(_tables(spark, folder))
+
+
+def ledger_star_join(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.ledger_star_join(_tables(spark, folder))
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def category_commission_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.category_commission_summary(_tables(spark, folder))
+
+
+def seller_article_commission(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.seller_article_commission(_tables(spark, folder))
+
+
+def monthly_commission_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.monthly_commission_by_product(_tables(spark, folder))
+
+
+def barcode_commission_history(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.barcode_commission_history(_tables(spark, folder))
+
+
+def weekly_commission_trend(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.weekly_commission_trend(_tables(spark, folder))
+
+
+def daily_ledger_totals(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.daily_ledger_totals(_tables(spark, folder))
+
+
+def commission_by_report(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.commission_by_report(_tables(spark, folder))
+
+
+def rolling_7day_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.rolling_7day_rates(_tables(spark, folder))
+
+
+def logistics_cost_share_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.logistics_cost_share_by_product(_tables(spark, folder))
+
+
+def return_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.return_rate_by_product(_tables(spark, folder))
+
+
+def product_margin_after_commission(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_margin_after_commission(_tables(spark, folder))
+
+
+def product_rate_change(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_rate_change(_tables(spark, folder))
+
+
+def window_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.window_restatement(_tables(spark, folder))
+
+
+def top_products_by_commission(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.top_products_by_commission(_tables(spark, folder))
+
+
+def report_as_of_date(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.report_as_of_date(_tables(spark, folder))
+
+
+def deduplicated_product_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.deduplicated_product_summary(_tables(spark, folder))
+
+
+def unmapped_barcodes(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.unmapped_barcodes(_tables(spark, folder))
+
+
+def barcode_product_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.barcode_product_reconciliation(_tables(spark, folder))
+
+
+# ---------------------------------------------------------------- audits
+
+
+def operation_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.operation_type_counts(_tables(spark, folder))
+
+
+def listings_without_card(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.listings_without_card(_tables(spark, folder))
+
+
+def duplicate_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.duplicate_dimension_keys(_tables(spark, folder))
+
+
+def article_name_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.article_name_drift(_tables(spark, folder))
+
+
+def redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.redelivered_lines(_tables(spark, folder))
+
+
+def late_lines_report(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.late_lines_report(_tables(spark, folder))
+
+
+def negative_rate_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.negative_rate_lines(_tables(spark, folder))
+
+
+def zero_retail_sales(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.zero_retail_sales(_tables(spark, folder))
+
+
+def rate_outlier_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.rate_outlier_lines(_tables(spark, folder))
+
+
+def commission_rate_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.commission_rate_histogram(_tables(spark, folder))
+
+
+def discount_band_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return audits.discount_band_summary(_tables(spark, folder))

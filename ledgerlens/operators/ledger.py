@@ -27,10 +27,11 @@ from ledgerlens.functions.text import blank_if_null
 LEDGER_TEXT = ["barcode", "nm_id", "sa_name", "subject_name", "supplier_oper_name"]
 
 
-def typed_ledger(ops: DataFrame, strict: bool = True) -> DataFrame:
+def typed_ledger(ops: DataFrame, strict: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """One typed row per ledger row: text with NULL as ``''``, amounts, day.
 
     ``strict`` makes a malformed date stop the job; otherwise it becomes NULL.
+    ``keep`` passes raw columns through unchanged.
     """
     day = parse_day("rr_dt") if strict else try_parse_day("rr_dt")
     return ops.select(
@@ -43,6 +44,7 @@ def typed_ledger(ops: DataFrame, strict: bool = True) -> DataFrame:
         parse_amount("ppvz_for_pay").alias("payout"),
         parse_amount("ppvz_spp_prc").alias("spp_prc"),
         "loaded_at",
+        *keep,
     )
 
 
@@ -116,9 +118,10 @@ def window_rows(
     ops: DataFrame,
     window: ReportWindow,
     types: OperationTypes = DEFAULT_TYPES,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Typed rows inside the window whose operation type the reports count."""
-    typed = typed_ledger(ops.where(window.text_prefilter()))
+    typed = typed_ledger(ops.where(window.text_prefilter()), keep=keep)
     return typed.where(window.contains("op_day") & types.is_counted("supplier_oper_name"))
 
 
@@ -132,9 +135,10 @@ def window_facts(
     ops: DataFrame,
     window: ReportWindow,
     types: OperationTypes = DEFAULT_TYPES,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Window rows with their row metrics: the facts every report aggregates."""
-    return with_row_metrics(window_rows(ops, window, types), types)
+    return with_row_metrics(window_rows(ops, window, types, keep), types)
 
 
 def calendar(spark_df: DataFrame, window: ReportWindow) -> DataFrame:
