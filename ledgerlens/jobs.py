@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import analytics, audits, cleaning, reports
+from ledgerlens.plans import analytics, approximate, audits, cleaning, families, models, publish, reports
 from ledgerlens.sources.tables import LedgerTables
 
 
@@ -240,3 +240,76 @@ def commission_rate_histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 def discount_band_summary(spark: SparkSession, folder: str) -> DataFrame:
     return audits.discount_band_summary(_tables(spark, folder))
+
+
+# ---------------------------------------------------------------- approximate statistics
+
+
+def approx_distinct_barcodes_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_distinct_barcodes_per_day(_tables(spark, folder))
+
+
+def approx_rate_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_rate_quantiles_by_category(_tables(spark, folder))
+
+
+def approx_window_commission_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.approx_window_commission_percentiles(_tables(spark, folder))
+
+
+def heavy_hitter_barcodes(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.heavy_hitter_barcodes(_tables(spark, folder))
+
+
+def sampled_commission_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    return approximate.sampled_commission_estimate(_tables(spark, folder))
+
+
+# ---------------------------------------------------------------- models and families
+
+
+def payout_rate_model_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return models.payout_rate_model_by_category(_tables(spark, folder))
+
+
+def commission_rate_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    return models.commission_rate_forecast(_tables(spark, folder))
+
+
+def product_rate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return models.product_rate_clusters(_tables(spark, folder))
+
+
+def return_likelihood_model(spark: SparkSession, folder: str) -> DataFrame:
+    return models.return_likelihood_model(_tables(spark, folder))
+
+
+def product_family_components(spark: SparkSession, folder: str) -> DataFrame:
+    return families.product_family_components(_tables(spark, folder))
+
+
+def family_commission_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return families.family_commission_summary(_tables(spark, folder))
+
+
+# ---------------------------------------------------------------- publishing
+
+
+def clean_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.clean_ledger_table(_tables(spark, folder))
+
+
+def ledger_validation_report(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.validated_ledger_report(_tables(spark, folder))
+
+
+def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.stage_counts(_tables(spark, folder))
+
+
+def write_report_folder(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.write_report_folder(_tables(spark, folder))
+
+
+def run_commission_reports(spark: SparkSession, folder: str) -> DataFrame:
+    return publish.run_commission_reports(_tables(spark, folder))
