@@ -24,7 +24,12 @@ def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != PRELUDE)
 
 
+def compose(body: str) -> str:
+    """A complete query: the shared definitions, then ``body`` as the result."""
+    body = body.strip().rstrip(";")
+    return f"{_text(PRELUDE).strip()}\nSELECT * FROM (\n{body}\n) AS result"
+
+
 def reference_sql(name: str) -> str:
     """The complete reference query for ``name``: shared definitions, then its body."""
-    body = _text(name).strip().rstrip(";")
-    return f"{_text(PRELUDE).strip()}\nSELECT * FROM (\n{body}\n) AS result"
+    return compose(_text(name))

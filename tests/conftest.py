@@ -28,10 +28,9 @@ def spark():
         extra_conf={
             "spark.sql.warehouse.dir": f"{scratch}/warehouse",
             "spark.ledgerlens.tables.dir": f"{scratch}/tables",
+            "spark.checkpoint.dir": f"{scratch}/checkpoints",
         },
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
