@@ -1,7 +1,9 @@
 """Parsers for the locale-formatted amount and date text of the ledger.
 
-All parsers are native Spark column expressions, so they run inside
-whole-stage code generation and never leave the JVM.
+All parsers are native Spark SQL expressions, so they run inside whole-stage
+code generation and never leave the JVM. Each is written as one SQL
+expression over a column name, so building a plan costs one call into the
+JVM per parsed column.
 """
 
 from __future__ import annotations
@@ -9,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerlens.functions.text import as_column
-
 # A plain decimal after the comma has been replaced by a point: optional sign,
 # digits with an optional point and digits (or a point and digits), optional
 # exponent. Anything else ('nan', 'inf', '1 234.56', '12%', '1d', hex) is junk.
@@ -25,58 +25,79 @@ DAY_TEXT = (
 )
 
 
-def normalized_amount_text(c: Column | str) -> Column:
-    """Amount text with every ',' turned into '.' and surrounding spaces removed."""
-    return F.trim(F.replace(as_column(c), F.lit(","), F.lit(".")))
+def _sql_literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _name(c: str) -> str:
+    return "`" + c.replace("`", "``") + "`"
+
+
+def _amount_text(c: str) -> str:
+    return f"trim(replace({_name(c)}, ',', '.'))"
+
+
+def _amount_sql(c: str) -> str:
+    t = _amount_text(c)
+    return (
+        f"CASE WHEN {t} RLIKE {_sql_literal(PLAIN_DECIMAL)} "
+        f"AND abs(try_cast({t} AS DOUBLE)) < CAST('Infinity' AS DOUBLE) "
+        f"THEN try_cast({t} AS DOUBLE) END"
+    )
+
 
+def _day_text(c: str) -> str:
+    return f"nullif(trim({_name(c)}), '')"
 
-def amount_is_plain(c: Column | str) -> Column:
+
+def _day_valid_sql(c: str) -> str:
+    t = _day_text(c)
+    return (
+        f"coalesce({t} RLIKE {_sql_literal(DAY_TEXT)} "
+        f"AND try_cast(substr({t}, 1, 10) AS DATE) IS NOT NULL, false)"
+    )
+
+
+def amount_is_plain(c: str) -> Column:
     """True when the cell reads as a plain decimal under the comma rule."""
-    return F.coalesce(normalized_amount_text(c).rlike(PLAIN_DECIMAL), F.lit(False))
+    return F.expr(f"coalesce({_amount_text(c)} RLIKE {_sql_literal(PLAIN_DECIMAL)}, false)")
 
 
-def parse_amount(c: Column | str) -> Column:
+def parse_amount(c: str) -> Column:
     """Parse a comma-decimal amount to DOUBLE; junk, blanks and NULL give NULL.
 
-    The comma is always the decimal point, so ``'1,234'`` is 1.234. The result
-    is never NaN or infinite: an overflowing exponent is NULL as well.
+    Every ',' becomes '.', surrounding spaces go, and the text must be a plain
+    decimal; so ``'1,234'`` is 1.234. The result is never NaN or infinite: an
+    overflowing exponent is NULL as well.
     """
-    text = normalized_amount_text(c)
-    value = text.try_cast("double")
-    finite = (F.abs(value) < F.lit(float("inf")))
-    return F.when(text.rlike(PLAIN_DECIMAL) & finite, value)
+    return F.expr(_amount_sql(c))
 
 
-def day_text(c: Column | str) -> Column:
+def day_text(c: str) -> Column:
     """The date cell trimmed, with ``''`` turned into NULL."""
-    return F.nullif(F.trim(as_column(c)), F.lit(""))
+    return F.expr(_day_text(c))
 
 
-def day_is_valid(c: Column | str) -> Column:
+def day_is_valid(c: str) -> Column:
     """True for a non-blank cell that holds a real calendar date in a known layout."""
-    t = day_text(c)
-    return F.coalesce(
-        t.rlike(DAY_TEXT) & F.substring(t, 1, 10).try_cast("date").isNotNull(),
-        F.lit(False),
-    )
+    return F.expr(_day_valid_sql(c))
 
 
-def parse_day(c: Column | str, column_name: str = "rr_dt") -> Column:
+def parse_day(c: str) -> Column:
     """Parse the operation date to DATE, keeping the day as written.
 
     NULL or blank gives NULL. Any other text that is not a real date in one of
     the known layouts stops the job with an error naming the bad value.
     """
-    t = day_text(c)
-    return F.when(t.isNull(), F.lit(None).cast("date")).when(
-        day_is_valid(c), F.substring(t, 1, 10).cast("date")
-    ).otherwise(
-        F.raise_error(F.concat(F.lit(f"malformed date in {column_name}: '"), t, F.lit("'")))
-        .cast("date")
+    t = _day_text(c)
+    return F.expr(
+        f"CASE WHEN {t} IS NULL THEN CAST(NULL AS DATE) "
+        f"WHEN {_day_valid_sql(c)} THEN CAST(substr({t}, 1, 10) AS DATE) "
+        f"ELSE CAST(raise_error(concat('malformed date in {c}: ''', {t}, '''')) AS DATE) END"
     )
 
 
-def try_parse_day(c: Column | str) -> Column:
+def try_parse_day(c: str) -> Column:
     """Like :func:`parse_day`, but a malformed value gives NULL instead of an error."""
-    t = day_text(c)
-    return F.when(day_is_valid(c), F.substring(t, 1, 10).cast("date"))
+    t = _day_text(c)
+    return F.expr(f"CASE WHEN {_day_valid_sql(c)} THEN CAST(substr({t}, 1, 10) AS DATE) END")

@@ -71,21 +71,25 @@ def _mean(total: str, n: str) -> Column:
     return F.when(F.col(n) > 0, F.col(total) / F.col(n))
 
 
-def summary_metrics(partials: DataFrame, keys: list[str]) -> DataFrame:
-    """The four report metrics from rolled-up partials.
+def summary_columns() -> list[Column]:
+    """The four report metrics as expressions over rolled-up partial columns.
 
     ``commission_sum`` is the sum of contributions (0 if none); ``avg_rk`` and
     ``avg_spp`` are row means over sales and returns skipping NULLs;
     ``avg_total`` is their sum taken before missing values become 0.
     """
     rk, spp = _mean("rk_sum", "rk_n"), _mean("spp_sum", "spp_n")
-    return partials.select(
-        *keys,
+    return [
         F.coalesce(F.col("contribution_sum"), F.lit(0.0)).alias("commission_sum"),
         F.coalesce(rk, F.lit(0.0)).alias("avg_rk"),
         F.coalesce(spp, F.lit(0.0)).alias("avg_spp"),
         F.coalesce(rk + spp, F.lit(0.0)).alias("avg_total"),
-    )
+    ]
+
+
+def summary_metrics(partials: DataFrame, keys: list[str]) -> DataFrame:
+    """The four report metrics (see :func:`summary_columns`) per ``keys``."""
+    return partials.select(*keys, *summary_columns())
 
 
 def daily_measures(partials: DataFrame, keys: list[str]) -> DataFrame:

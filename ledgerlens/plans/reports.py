@@ -10,12 +10,12 @@ unmatched rows and multiplying repeated keys.
 
 Plan shape: the window facts are reduced once to partial sums per barcode and
 day (``metric_partials``), joined to the lookup tables as partials, and rolled
-up. The wide day matrix is one ``pivot`` over the explicit window days.
+up. The summary and the wide day matrix come out of one aggregation per key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.commission import DEFAULT_TYPES, OperationTypes
@@ -29,7 +29,14 @@ from ledgerlens.operators.lookups import (
     product_counts,
     star_weights,
 )
-from ledgerlens.operators.metrics import daily_measures, metric_partials, rollup, summary_metrics
+from ledgerlens.operators.metrics import (
+    PARTIALS,
+    daily_measures,
+    metric_partials,
+    rollup,
+    summary_columns,
+    summary_metrics,
+)
 from ledgerlens.sources.tables import LedgerTables
 
 SUMMARY_COLUMNS = ["commission_sum", "avg_rk", "avg_spp", "avg_total"]
@@ -69,13 +76,14 @@ def product_day_partials(
     return rollup(p.join(m, "barcode"), ["qr", "op_day"])
 
 
-def barcode_star_partials(
+def barcode_star_inputs(
     tables: LedgerTables, window: ReportWindow, types: OperationTypes = DEFAULT_TYPES
-) -> DataFrame:
-    """Partials per barcode and day over the ledger joined to map, catalogue and cards.
+) -> tuple[DataFrame, str, Column]:
+    """Partials per barcode, listing and day with the row weight of the star join.
 
-    The joins only multiply rows, so each line counts ``star_weight × n_cards``
-    times (1 for a missing side) without materialising the joined rows.
+    The joins to map, catalogue and cards only multiply rows, so each line
+    counts ``star_weight × n_cards`` times (1 for a missing side) without
+    materialising the joined rows. Returns the partials, their key and the weight.
     """
     p = barcode_day_partials(tables, window, types, keys=("barcode", "nm_id", "op_day"))
     weighted = (
@@ -83,7 +91,15 @@ def barcode_star_partials(
         .join(card_counts(tables.cards), "nm_id", "left")
     )
     w = F.coalesce("star_weight", F.lit(1)) * F.coalesce("n_cards", F.lit(1))
-    return rollup(weighted, ["barcode", "op_day"], weight=w)
+    return weighted, "barcode", w
+
+
+def barcode_star_partials(
+    tables: LedgerTables, window: ReportWindow, types: OperationTypes = DEFAULT_TYPES
+) -> DataFrame:
+    """Partials per barcode and day over the ledger joined to map, catalogue and cards."""
+    weighted, key, w = barcode_star_inputs(tables, window, types)
+    return rollup(weighted, [key, "op_day"], weight=w)
 
 
 # ---------------------------------------------------------------- summaries
@@ -155,17 +171,37 @@ def barcode_daily_rates(
     return dense_daily(_daily(bd, "barcode"), keys, "barcode", w)
 
 
-def day_matrix(daily: DataFrame, key: str, window: ReportWindow) -> DataFrame:
-    """Wide form: one row per key, ``YYYY-MM-DD_RK``, ``_SPP``, ``_TOTAL`` per day, oldest first.
+def day_labels(window: ReportWindow) -> list[str]:
+    """The 90 day-column names, oldest day first: ``YYYY-MM-DD_RK``, ``_SPP``, ``_TOTAL``."""
+    return [f"{d}_{m}" for d in window.labels for m in MEASURES]
 
-    One pivot over the explicit window days; days without values become 0.
+
+def summary_with_day_matrix(
+    partials: DataFrame, key: str, window: ReportWindow, weight: Column | None = None
+) -> DataFrame:
+    """Summary metrics and the wide day matrix per key, from partials keyed by ``key`` and day.
+
+    Partials are first rolled up per key and day (``weight`` repeats each
+    partial, for repeated lookup keys); one aggregation per key then sums the
+    summary and gathers the key's day measures, at most one entry per window
+    day, from which the 90 day columns are read. Days without values are 0.
     """
-    labelled = daily.withColumn("label", F.date_format("day", "yyyy-MM-dd"))
-    wide = labelled.groupBy(key).pivot("label", window.labels).agg(
-        *[F.first(m).alias(m) for m in MEASURES]
+    daily = rollup(partials, [key, "op_day"], weight=weight)
+    rk = F.when(F.col("rk_n") > 0, F.col("rk_sum") / F.col("rk_n"))
+    spp = F.when(F.col("spp_n") > 0, F.col("spp_sum") / F.col("spp_n"))
+    entry = F.struct(
+        F.date_diff(F.col("op_day"), F.lit(window.start)).alias("i"),
+        rk.alias("RK"), spp.alias("SPP"), (rk + spp).alias("TOTAL"),
+    )
+    per_key = daily.groupBy(key).agg(
+        *[F.sum(c).alias(c) for c in PARTIALS],
+        F.map_from_entries(F.collect_list(F.struct(entry["i"], entry))).alias("days"),
     )
-    names = [f"{d}_{m}" for d in window.labels for m in MEASURES]
-    return wide.na.fill(0.0, names).select(key, *names)
+    cells = []
+    for i, label in enumerate(window.labels):
+        day = F.element_at(F.col("days"), F.lit(i))
+        cells += [F.coalesce(day[m], F.lit(0.0)).alias(f"{label}_{m}") for m in MEASURES]
+    return per_key.select(key, *summary_columns(), *cells)
 
 
 # ---------------------------------------------------------------- attributes
@@ -260,9 +296,9 @@ def barcode_attribute_block(
     ``''``.
     """
     w = _window(tables, window, days)
-    facts = window_facts(tables.operations, w, types).select(
-        "row_id", "barcode", "nm_id", "sa_name", "subject_name"
-    )
+    facts = window_facts(tables.operations, w, types)
+    # One pass over the window facts: the first line of each (barcode, listing).
+    per_listing = first_per_key(facts, ["barcode", "nm_id"], ["row_id"], ["sa_name", "subject_name"])
     cards = tables.cards.select(
         blank_if_null("nmID").alias("nm_id"), "row_id",
         *[F.col(c) for c in CARD_ATTRIBUTES],
@@ -272,8 +308,8 @@ def barcode_attribute_block(
         .withColumnRenamed("row_id", "card_row_id")
     listed = first_card.select("nm_id", F.lit(True).alias("has_card"))
 
-    # The card each window row joined: its listing id if a card exists, else none.
-    keyed = facts.join(listed, "nm_id", "left").withColumn(
+    # The card each line joined: its listing id if a card exists, else none.
+    keyed = per_listing.join(listed, "nm_id", "left").withColumn(
         "card_key", F.when(F.col("has_card"), F.col("nm_id"))
     )
     first_rows = first_per_key(keyed, ["barcode"], ["row_id"], ["sa_name", "card_key"])
@@ -340,16 +376,12 @@ def product_commission_report(
     Rows ascend by ``qr`` as binary text.
     """
     w = _window(tables, window, days)
-    qd = product_day_partials(tables, w, types)
-    summary = summary_metrics(rollup(qd, ["qr"]), ["qr"])
-    attrs = product_attribute_block(tables, w, keys=summary)
-    matrix = day_matrix(_daily(qd, "qr"), "qr", w)
-    day_cols = [c for c in matrix.columns if c != "qr"]
-    return (
-        attrs.join(matrix, "qr", "left").na.fill(0.0, day_cols)
-        .select("qr", *PRODUCT_ATTRIBUTES, "product_image", *SUMMARY_COLUMNS, *day_cols)
+    p = barcode_day_partials(tables, w, types)
+    m = match_rows(tables.barcode_match).select("barcode", "qr")
+    wide = summary_with_day_matrix(p.join(m, "barcode"), "qr", w)
+    attrs = product_attribute_block(tables, w, keys=wide)
+    return attrs.select("qr", *PRODUCT_ATTRIBUTES, "product_image", *SUMMARY_COLUMNS, *day_labels(w)) \
         .orderBy("qr")
-    )
 
 
 def barcode_commission_report(
@@ -361,13 +393,11 @@ def barcode_commission_report(
     Missing text is ``''``; rows ascend by barcode as binary text.
     """
     w = _window(tables, window, days)
-    bd = barcode_star_partials(tables, w, types)
-    summary = summary_metrics(rollup(bd, ["barcode"]), ["barcode"])
+    weighted, key, weight = barcode_star_inputs(tables, w, types)
+    wide = summary_with_day_matrix(weighted, key, w, weight=weight)
     attrs = barcode_attribute_block(tables, w, types=types, null_safe=null_safe)
-    matrix = day_matrix(_daily(bd, "barcode"), "barcode", w)
-    day_cols = [c for c in matrix.columns if c != "barcode"]
     return (
-        attrs.join(summary, "barcode").join(matrix, "barcode", "left").na.fill(0.0, day_cols)
-        .select(*BARCODE_ATTRIBUTES, *SUMMARY_COLUMNS, *day_cols)
+        attrs.join(wide, "barcode")
+        .select(*BARCODE_ATTRIBUTES, *SUMMARY_COLUMNS, *day_labels(w))
         .orderBy("barcode")
     )

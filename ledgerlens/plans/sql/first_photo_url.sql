@@ -1,5 +1,6 @@
 -- Main photo link of each card: element 0's big, else its url, else ''.
-SELECT row_id, nmID,
+-- NULL listing ids read as '', like every blank text cell.
+SELECT row_id, coalesce(nmID, '') AS nmID,
   CASE
     WHEN photos IS NULL OR photos = '' THEN ''
     WHEN NOT json_valid(photos) THEN ''

@@ -39,6 +39,9 @@ def build_session(
     conf = dict(REQUIRED_CONF)
     conf["spark.ui.enabled"] = "false"
     conf["spark.ui.showConsoleProgress"] = "false"
+    # Building plans from Python is a round trip per call; skip the call-site
+    # capture that only enriches error messages.
+    conf["spark.python.sql.dataFrameDebugging.enabled"] = "false"
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra_conf or {})

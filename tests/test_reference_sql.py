@@ -12,8 +12,9 @@ from ledgerlens.plans.oracle import available, reference_sql
 FOLDERS = ["sf0.001", "odd"]
 
 # Jobs that must stop when a report product is missing from, or repeated in,
-# the catalogue; the reference SQL of the pre-flight check says when.
-STRICT = {"product_attribute_block", "product_commission_report"}
+# the catalogue (the stage counts run the product report itself); the
+# reference SQL of the pre-flight check says when.
+STRICT = {"product_attribute_block", "product_commission_report", "stage_counts"}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
