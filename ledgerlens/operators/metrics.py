@@ -36,15 +36,22 @@ def metric_partials(
     facts: DataFrame,
     keys: list[str],
     types: OperationTypes = DEFAULT_TYPES,
+    first_of: list[str] | None = None,
 ) -> DataFrame:
     """Reduce fact rows (with ``rk``, ``contribution``) to partial sums per ``keys``.
 
     ``rk`` and ``spp_prc`` only count on sale and return rows; logistics rows
-    count in ``n_rows`` and ``contribution_sum`` only.
+    count in ``n_rows`` and ``contribution_sum`` only. With ``first_of``, the
+    same aggregation also keeps ``first_line``: the ``row_id`` and ``first_of``
+    columns of the key's first row in source order (a ``min`` over a struct,
+    itself mergeable), so a report needing both reads the facts once.
     """
     sr = types.is_sale_or_return("supplier_oper_name")
     rk = F.when(sr, F.col("rk"))
     spp = F.when(sr, F.col("spp_prc"))
+    first = []
+    if first_of:
+        first = [F.min(F.struct("row_id", *first_of)).alias("first_line")]
     return facts.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count(F.when(sr, F.lit(1))).alias("n_sale_return"),
@@ -53,6 +60,7 @@ def metric_partials(
         F.count(rk).alias("rk_n"),
         F.sum(spp).alias("spp_sum"),
         F.count(spp).alias("spp_n"),
+        *first,
     )
 
 

@@ -57,10 +57,13 @@ def _window(tables: LedgerTables, window: ReportWindow | None, days: int) -> Rep
 
 def barcode_day_partials(
     tables: LedgerTables, window: ReportWindow, types: OperationTypes = DEFAULT_TYPES,
-    keys: tuple[str, ...] = ("barcode", "op_day"),
+    keys: tuple[str, ...] = ("barcode", "op_day"), first_of: list[str] | None = None,
 ) -> DataFrame:
-    """Window facts reduced to metric partials per ``keys`` (no lookup joins)."""
-    return metric_partials(window_facts(tables.operations, window, types), list(keys), types)
+    """Window facts reduced to metric partials per ``keys`` (no lookup joins).
+
+    ``first_of`` also keeps each key's first line (see ``metric_partials``).
+    """
+    return metric_partials(window_facts(tables.operations, window, types), list(keys), types, first_of)
 
 
 def product_day_partials(
@@ -77,15 +80,20 @@ def product_day_partials(
 
 
 def barcode_star_inputs(
-    tables: LedgerTables, window: ReportWindow, types: OperationTypes = DEFAULT_TYPES
+    tables: LedgerTables, window: ReportWindow, types: OperationTypes = DEFAULT_TYPES,
+    partials: DataFrame | None = None,
 ) -> tuple[DataFrame, str, Column]:
     """Partials per barcode, listing and day with the row weight of the star join.
 
     The joins to map, catalogue and cards only multiply rows, so each line
     counts ``star_weight × n_cards`` times (1 for a missing side) without
-    materialising the joined rows. Returns the partials, their key and the weight.
+    materialising the joined rows. ``partials`` (per barcode, ``nm_id`` and
+    ``op_day``) are built from the window facts when not given. Returns the
+    partials, their key and the weight.
     """
-    p = barcode_day_partials(tables, window, types, keys=("barcode", "nm_id", "op_day"))
+    p = partials if partials is not None else barcode_day_partials(
+        tables, window, types, keys=("barcode", "nm_id", "op_day")
+    )
     weighted = (
         p.join(star_weights(tables.barcode_match, tables.products), "barcode", "left")
         .join(card_counts(tables.cards), "nm_id", "left")
@@ -273,6 +281,8 @@ def barcode_first_ledger_row(
 
 
 CARD_ATTRIBUTES = ["createdAt", "updatedAt", "photos"]
+# Ledger text of a barcode's first line that the barcode report shows.
+LISTING_LINE = ["sa_name", "subject_name"]
 BARCODE_ATTRIBUTES = [
     "qr", "create_date", "se", "product_type", "product", "link_photo", "product_image",
     "account", "card_created_at", "card_updated_at", "barcode", "card_id", "category",
@@ -283,6 +293,7 @@ BARCODE_ATTRIBUTES = [
 def barcode_attribute_block(
     tables: LedgerTables, window: ReportWindow | None = None, days: int = 30,
     types: OperationTypes = DEFAULT_TYPES, null_safe: bool = True,
+    listing_lines: DataFrame | None = None,
 ) -> DataFrame:
     """The 16 attribute columns of the barcode report, one row per report barcode.
 
@@ -294,11 +305,17 @@ def barcode_attribute_block(
     default) all rows without a card form one group, so every card-less
     barcode takes the category of the first card-less row; otherwise it is
     ``''``.
+
+    ``listing_lines`` may give the first window line of each (barcode,
+    listing) — ``barcode``, ``nm_id``, ``row_id``, ``sa_name``,
+    ``subject_name`` — when the caller already aggregated the facts.
     """
-    w = _window(tables, window, days)
-    facts = window_facts(tables.operations, w, types)
-    # One pass over the window facts: the first line of each (barcode, listing).
-    per_listing = first_per_key(facts, ["barcode", "nm_id"], ["row_id"], ["sa_name", "subject_name"])
+    if listing_lines is None:
+        w = _window(tables, window, days)
+        facts = window_facts(tables.operations, w, types)
+        # One pass over the window facts: the first line of each (barcode, listing).
+        listing_lines = first_per_key(facts, ["barcode", "nm_id"], ["row_id"], LISTING_LINE)
+    per_listing = listing_lines
     cards = tables.cards.select(
         blank_if_null("nmID").alias("nm_id"), "row_id",
         *[F.col(c) for c in CARD_ATTRIBUTES],
@@ -393,9 +410,15 @@ def barcode_commission_report(
     Missing text is ``''``; rows ascend by barcode as binary text.
     """
     w = _window(tables, window, days)
-    weighted, key, weight = barcode_star_inputs(tables, w, types)
+    # One aggregation of the window facts feeds both the metrics and the
+    # first line of each (barcode, listing) that picks the attributes.
+    p = barcode_day_partials(tables, w, types, keys=("barcode", "nm_id", "op_day"), first_of=LISTING_LINE)
+    lines = p.groupBy("barcode", "nm_id").agg(F.min("first_line").alias("first_line")).select(
+        "barcode", "nm_id", *[F.col(f"first_line.{c}").alias(c) for c in ["row_id", *LISTING_LINE]]
+    )
+    weighted, key, weight = barcode_star_inputs(tables, w, types, partials=p.drop("first_line"))
     wide = summary_with_day_matrix(weighted, key, w, weight=weight)
-    attrs = barcode_attribute_block(tables, w, types=types, null_safe=null_safe)
+    attrs = barcode_attribute_block(tables, w, types=types, null_safe=null_safe, listing_lines=lines)
     return (
         attrs.join(wide, "barcode")
         .select(*BARCODE_ATTRIBUTES, *SUMMARY_COLUMNS, *day_labels(w))
