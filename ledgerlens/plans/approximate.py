@@ -1,6 +1,8 @@
 """Approximate and sampled statistics, cheap enough for the whole ledger history.
 
-Distinct counts use HyperLogLog++ and quantiles use Spark's mergeable
+Distinct counts use the HyperLogLog sketch of Apache DataSketches
+(``hll_sketch_agg``), which counts small sets exactly and large ones within
+about 0.8% (one standard error), and quantiles use Spark's mergeable
 quantile sketch (``percentile_approx``); both aggregate map-side, so no group
 is ever gathered in one task. The sampled estimate is the one job that looks
 at part of the data on purpose: its sample is the feature.
@@ -17,19 +19,26 @@ from ledgerlens.operators.ledger import ReportWindow, report_window, typed_ledge
 from ledgerlens.plans import reports
 from ledgerlens.sources.tables import LedgerTables
 
-# Relative standard deviation of the distinct-count sketch: 1%, so a 5% error
-# is five standard deviations away.
-DISTINCT_RSD = 0.01
+# log2 of the distinct-count sketch's register count: 2^14 registers give a
+# relative standard error of about 0.8%, so a 5% error is six standard errors
+# away; one sketch is at most 16 KiB per group and task.
+DISTINCT_LG_K = 14
 # Accuracy of the quantile sketch: rank error at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_barcodes_per_day(tables: LedgerTables, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per operation day: exact rows and the estimated number of distinct barcodes."""
+def approx_distinct_barcodes_per_day(tables: LedgerTables, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Per operation day: exact rows and the estimated number of distinct barcodes.
+
+    A NULL barcode counts as ``''``, one value like any other. The sketch
+    skips empty strings, so every barcode enters it behind a fixed prefix
+    (a one-to-one mapping that keeps ``''`` as a value of its own).
+    """
     t = typed_ledger(tables.operations).where(F.col("op_day").isNotNull())
+    key = F.concat(F.lit("#"), blank_if_null("barcode"))
     return t.groupBy("op_day").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("barcode", rsd).cast("double").alias("n_barcodes_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(key, lg_k)).cast("double").alias("n_barcodes_est"),
     )
 
 
