@@ -147,6 +147,28 @@ def product_rate_clusters(
     return scored.select("qr", *features, F.col("cluster").cast("int"), dist.alias("distance"))
 
 
+# Names MLlib gives the assembled feature slots, and the term each one reports.
+_FEATURE_TERMS = {"spp": "spp_prc", "log_price": "log_retail"}
+_CATEGORY_SLOT = "cat_vec_"
+
+
+def _feature_terms(metadata: dict) -> list[str]:
+    """Term names of the assembled feature vector, slot by slot, from its ML metadata.
+
+    The one-hot block carries a slot for categories unseen at training time,
+    so slots are named from the metadata, never counted from the labels.
+    """
+    attrs = metadata["ml_attr"]["attrs"]
+    slots = sorted((a["idx"], a["name"]) for group in attrs.values() for a in group)
+    terms = []
+    for _, name in slots:
+        if name.startswith(_CATEGORY_SLOT):
+            terms.append("category=" + name[len(_CATEGORY_SLOT):])
+        else:
+            terms.append(_FEATURE_TERMS.get(name, name))
+    return terms
+
+
 def return_likelihood_model(
     tables: LedgerTables, window: ReportWindow | None = None, days: int = 90,
     types: OperationTypes = DEFAULT_TYPES, seed: int = 11, train_fraction: float = 0.8,
@@ -185,11 +207,13 @@ def return_likelihood_model(
         LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=0.001),
     ])
     model = pipeline.fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(test))
+    scored = model.transform(test)
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(scored)
     lr = model.stages[-1]
-    categories = model.stages[0].labels
     coef = list(lr.coefficients.toArray())
-    names = [f"category={c}" for c in categories[: len(coef) - 2]] + ["spp_prc", "log_retail"]
+    names = _feature_terms(scored.schema["features"].metadata)
+    if len(names) != len(coef):
+        raise ValueError(f"{len(coef)} coefficients for {len(names)} named features")
     rows = [(n, float(b)) for n, b in zip(names, coef)] + [("intercept", float(lr.intercept))]
     n_train, n_test = train.count(), test.count()
     spark = tables.spark
