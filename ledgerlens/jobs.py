@@ -155,6 +155,10 @@ def rolling_7day_rates(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.rolling_7day_rates(_tables(spark, folder))
 
 
+def commission_anomaly_days(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.commission_anomaly_days(_tables(spark, folder))
+
+
 def logistics_cost_share_by_product(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.logistics_cost_share_by_product(_tables(spark, folder))
 

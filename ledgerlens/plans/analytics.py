@@ -191,6 +191,58 @@ def rolling_7day_rates(tables: LedgerTables, types: OperationTypes = DEFAULT_TYP
     )
 
 
+# Defaults of the anomaly test: previous active days compared against, the
+# fewest of them that make a baseline, the z-score and the smallest jump in
+# rate points that count as an anomaly.
+ANOMALY_LOOKBACK = 14
+ANOMALY_MIN_HISTORY = 5
+ANOMALY_Z = 3.0
+ANOMALY_MIN_JUMP = 2.0
+
+
+def commission_anomaly_days(
+    tables: LedgerTables, types: OperationTypes = DEFAULT_TYPES,
+    lookback: int = ANOMALY_LOOKBACK, min_history: int = ANOMALY_MIN_HISTORY,
+    z: float = ANOMALY_Z, min_jump: float = ANOMALY_MIN_JUMP,
+) -> DataFrame:
+    """Days on which a product's real commission rate jumps against its own recent days.
+
+    Over the whole ledger, each ``qr``'s daily mean rate (sales and returns
+    with a rate, through every map row of the barcode, as in the reports) is
+    compared with the mean and sample standard deviation of its previous
+    ``lookback`` active days. A day is reported when at least ``min_history``
+    previous days exist, the jump is at least ``min_jump`` points, and it is at
+    least ``z`` standard deviations (any jump counts against a constant
+    history). Such days are what a seller disputes with the marketplace.
+
+    The window frame is partitioned by product over its daily partials, so a
+    task holds one product's active days, never its ledger lines.
+    """
+    f = with_row_metrics(counted_rows(tables.operations, types), types)
+    p = f.where(types.is_sale_or_return("supplier_oper_name")).groupBy("barcode", "op_day").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rk").alias("rk_sum"), F.count("rk").alias("rk_n"),
+    )
+    daily = _by_product(p, tables.barcode_match, ["op_day"]).where(F.col("rk_n") > 0).select(
+        "qr", F.col("op_day").alias("day"), (F.col("rk_sum") / F.col("rk_n")).alias("rk"),
+        F.col("n").cast("bigint").alias("n_rows"),
+    )
+    prev = Window.partitionBy("qr").orderBy("day").rowsBetween(-lookback, -1)
+    scored = daily.select(
+        "*",
+        F.avg("rk").over(prev).alias("base_rk"),
+        F.stddev_samp("rk").over(prev).alias("base_std"),
+        F.count("rk").over(prev).alias("n_prev"),
+    )
+    jump = F.col("rk") - F.col("base_rk")
+    zscore = F.when(F.col("base_std") > 0, jump / F.col("base_std"))
+    return scored.select(
+        "qr", "day", "rk", "base_rk", "base_std", "n_prev", jump.alias("jump"), zscore.alias("z"), "n_rows",
+    ).where(
+        (F.col("n_prev") >= min_history) & (F.abs("jump") >= min_jump)
+        & (F.coalesce(F.abs("z") >= z, F.col("base_std") == 0))
+    )
+
+
 # ---------------------------------------------------------------- per product over the window
 
 
