@@ -197,11 +197,14 @@ def summary_with_day_matrix(
         *[F.sum(c).alias(c) for c in PARTIALS],
         F.map_from_entries(F.collect_list(F.struct(entry["i"], entry))).alias("days"),
     )
-    cells = []
-    for i, label in enumerate(window.labels):
-        day = F.element_at(F.col("days"), F.lit(i))
-        cells += [F.coalesce(day[m], F.lit(0.0)).alias(f"{label}_{m}") for m in MEASURES]
-    return per_key.select(key, *summary_columns(), *cells)
+    # The 90 cells as SQL text in one projection: building them as Column
+    # objects costs several calls into the JVM per cell.
+    cells = [
+        f"coalesce(element_at(days, {i}).{m}, 0.0D) AS `{label}_{m}`"
+        for i, label in enumerate(window.labels) for m in MEASURES
+    ]
+    summary = per_key.select(key, *summary_columns(), "days")
+    return summary.selectExpr(f"`{key}`", *[f"`{c}`" for c in SUMMARY_COLUMNS], *cells)
 
 
 # ---------------------------------------------------------------- attributes
