@@ -204,7 +204,9 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, p: ToxicityParameters
             " ".join(w if len(w) <= p.training_words else rng.choice(w, p.training_words, replace=False)) for w in found
         )
 
-    rows = documents.select("doc_id", "text").join(sample, "doc_id").select("doc_id", "toxic", drawn("text").alias("words"))
+    # At most about p.training_rows ids, so the texts needn't be shuffled.
+    rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
+    rows = rows.select("doc_id", "toxic", drawn("text").alias("words"))
     rows = sorted(rows.collect(), key=lambda r: (r.doc_id, r.toxic, r.words))
     return train_toxicity([r.words for r in rows], [r.toxic for r in rows], p, share)
 
