@@ -14,14 +14,14 @@ from pyspark.sql import functions as F
 # A plain decimal after the comma has been replaced by a point: optional sign,
 # digits with an optional point and digits (or a point and digits), optional
 # exponent. Anything else ('nan', 'inf', '1 234.56', '12%', '1d', hex) is junk.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The operation date: YYYY-MM-DD, optionally followed by a time
 # ('YYYY-MM-DD HH:MM:SS') or by 'T', a time and a zone offset. The day is
 # always the one written; an offset never shifts it.
 DAY_TEXT = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?$"
+    r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z"
 )
 
 

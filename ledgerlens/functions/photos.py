@@ -17,16 +17,16 @@ from ledgerlens.functions.text import as_column
 # that displays the image whose link is in the cell to its left.
 IMAGE_FORMULA = '=IMAGE(INDIRECT("RC[-1]"; FALSE))'
 
-# JSON allows only these whitespace characters around a value.
-_JSON_SPACE = "[ \t\n\r]*"
-
 
 def _parsed(photos: Column) -> Column:
-    # try_parse_json stops after the first value; text after it makes the cell
-    # invalid JSON, so require the trimmed text to end where an array ends.
-    return F.when(
-        photos.rlike(f"(?s)^{_JSON_SPACE}\\[.*\\]{_JSON_SPACE}$"), F.try_parse_json(photos)
+    """The cell as a Variant if the whole text is one JSON array; a repeated key makes it invalid."""
+    # try_parse_json stops after the first value. Text after it can fit into an
+    # array or into an object around the cell, but never into both.
+    whole = (
+        F.try_parse_json(F.concat(F.lit("["), photos, F.lit("]"))).isNotNull()
+        & F.try_parse_json(F.concat(F.lit('{"photos":'), photos, F.lit("}"))).isNotNull()
     )
+    return F.when(photos.rlike(r"^[ \t\n\r]*\[") & whole, F.try_parse_json(photos))
 
 
 def _first_element(photos: Column) -> Column:

@@ -26,10 +26,13 @@ def bucket_of(keys: list[str], n_buckets: int):
 
 
 def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing is there; any other failure to read it stops the job."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def upsert(

@@ -2,15 +2,11 @@
 
 Two barcodes belong to one family when the barcode map gives both the same
 ``qr`` or ledger lines give both the same ``nm_id``, taken transitively. The
-components are found by label spreading on the bipartite graph of barcodes
-and their groups (``qr`` and ``nm_id`` values): each round, every group takes
-the least label of its barcodes and every barcode the least label of its
-groups. Group-to-barcode edges are never expanded into barcode pairs, so a
-product with many variants costs one edge per variant, not one per pair.
-
-Each round is two aggregations and two joins over the edge list; lineage is
-cut with ``checkpoint()`` into the cluster's checkpoint folder every few rounds
-(rounds in between are cached), so a lost executor never replays the whole loop.
+components are those of the bipartite graph of barcodes and their groups
+(``qr`` and ``nm_id`` values), found in a number of rounds that grows with the
+logarithm of the longest chain. Group-to-barcode edges are never expanded into
+barcode pairs, so a product with many variants costs one edge per variant, not
+one per pair.
 """
 
 from __future__ import annotations
@@ -20,12 +16,11 @@ from pyspark.sql import functions as F
 
 from ledgerlens.functions.commission import DEFAULT_TYPES, OperationTypes
 from ledgerlens.functions.text import blank_if_null
+from ledgerlens.operators.components import connected_components
 from ledgerlens.operators.ledger import ReportWindow, report_window, window_facts
-from ledgerlens.session import checkpoint_root
 from ledgerlens.sources.tables import LedgerTables
 
-MAX_ROUNDS = 100
-CHECKPOINT_EVERY = 3
+INT_MAX = 2**31 - 1
 
 
 def family_edges(tables: LedgerTables) -> DataFrame:
@@ -50,34 +45,14 @@ def family_nodes(tables: LedgerTables) -> DataFrame:
     return m.unionByName(o).where(F.col("barcode") != "").distinct()
 
 
-def connected_families(
-    nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS,
-    checkpoint_every: int = CHECKPOINT_EVERY,
-) -> DataFrame:
-    """Label every node with the least node of its connected component (binary text order)."""
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    edges = edges.checkpoint()
-    labels = nodes.select("barcode", F.col("barcode").alias("label")).checkpoint()
-    cached = None
-    for round_no in range(1, max_rounds + 1):
-        group_label = edges.join(labels, "barcode").groupBy("grp").agg(F.min("label").alias("glabel"))
-        offered = edges.join(group_label, "grp").groupBy("barcode").agg(F.min("glabel").alias("offer"))
-        new = labels.join(offered, "barcode", "left").select(
-            "barcode", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"),
-        )
-        new = new.checkpoint() if round_no % checkpoint_every == 0 else new.cache()
-        changed = new.where("changed").limit(1).count()
-        if cached is not None:
-            cached.unpersist()
-        cached = new if new.is_cached else None
-        labels = new.select("barcode", "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"families did not converge in {max_rounds} rounds")
-    return labels
+def connected_families(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Label every node with the least barcode of its connected component (binary text order)."""
+    # Barcodes are tagged as well, so that they sort before all groups.
+    links = edges.select(F.concat(F.lit("b:"), "barcode").alias("barcode"), "grp")
+    reached = connected_components(links, "barcode", "grp").where(F.col("node").startswith("b:")).select(
+        F.substring("node", 3, INT_MAX).alias("barcode"), F.substring("component", 3, INT_MAX).alias("label")
+    )
+    return nodes.join(reached, "barcode", "left").select("barcode", F.coalesce("label", "barcode").alias("label"))
 
 
 def product_family_components(tables: LedgerTables) -> DataFrame:

@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.commission import DEFAULT_TYPES, OperationTypes
-from ledgerlens.operators.ledger import ReportWindow, report_window, window_facts
+from ledgerlens.operators.ledger import (
+    ReportWindow,
+    counted_rows,
+    latest_day,
+    report_window,
+    window_facts,
+    with_row_metrics,
+)
 from ledgerlens.operators.lookups import match_rows
 from ledgerlens.sources.tables import LedgerTables
 
@@ -50,20 +57,20 @@ def payout_rate_model_by_category(
 
 
 def commission_rate_forecast(
-    tables: LedgerTables, horizon: int = 7, history_days: int = 30,
-    types: OperationTypes = DEFAULT_TYPES,
+    tables: LedgerTables, horizon: int = 7, types: OperationTypes = DEFAULT_TYPES,
 ) -> DataFrame:
     """Forecast each product's daily mean real commission rate for the next ``horizon`` days.
 
     Per product, a least-squares trend of its daily mean rate on the day
-    number, fitted over the last ``history_days`` ledger days, is extended
-    past the latest ledger day. A product with a single active day gets a flat
+    number, fitted over its whole history, is extended past the latest ledger
+    day. A product with a single active day gets a flat
     forecast at that day's mean. Daily means come from partials per barcode
     and day joined to the barcode map, like the reports.
     """
-    end = report_window(tables.operations, history_days).end
-    hist = ReportWindow(end, history_days)
-    f = window_facts(tables.operations, hist, types).where(types.is_sale_or_return("supplier_oper_name"))
+    end = latest_day(tables.operations)
+    f = with_row_metrics(counted_rows(tables.operations, types), types).where(
+        types.is_sale_or_return("supplier_oper_name")
+    )
     p = f.groupBy("barcode", "op_day").agg(F.sum("rk").alias("rk_sum"), F.count("rk").alias("rk_n"))
     m = match_rows(tables.barcode_match).select("barcode", "qr")
     daily = p.join(m, "barcode").groupBy("qr", "op_day").agg(

@@ -79,8 +79,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def tables_root(spark: SparkSession) -> str:
-    """Folder for tables the jobs publish: ``spark.ledgerlens.tables.dir``, else the warehouse."""
-    root = spark.conf.get(TABLES_DIR_CONF, None) or spark.conf.get("spark.sql.warehouse.dir")
+    """Folder for tables the jobs publish: ``spark.ledgerlens.tables.dir``, else the warehouse.
+
+    Without either setting Spark's warehouse is a folder of the driver's
+    machine, which a cluster's executors don't share.
+    """
+    root = spark.conf.get(TABLES_DIR_CONF, None)
+    if not root:
+        if not _is_local(spark) and not spark.sparkContext.getConf().contains("spark.sql.warehouse.dir"):
+            raise ValueError(f"set {TABLES_DIR_CONF} or spark.sql.warehouse.dir to a folder shared by the cluster")
+        root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 
 

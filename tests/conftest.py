@@ -2,20 +2,12 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
-from pathlib import Path
 
-import duckdb
 import pytest
 
 from ledgerlens.session import build_session
-
-TABLES = ["operations", "barcode_match", "products", "cards"]
-
-
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+from tables_under_test import data_root
 
 
 @pytest.fixture(scope="session")
@@ -43,11 +35,3 @@ def sf_small() -> str:
 @pytest.fixture(scope="session")
 def sf_medium() -> str:
     return str(data_root() / "sf0.01")
-
-
-def duck(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con

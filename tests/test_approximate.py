@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import LOGISTICS, RETURN, SALE, build_tables, ledger_line
-from conftest import data_root
+from tables_under_test import data_root
 from ledgerlens import jobs
 from ledgerlens.functions.text import blank_if_null
 from ledgerlens.operators.ledger import report_window, typed_ledger, window_facts

@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import functions as F
 
 from builders import build_tables, ledger_line
-from conftest import data_root
+from tables_under_test import data_root
 from helpers import assert_same_rows
 from ledgerlens import jobs
 from ledgerlens.operators.upserts import keep_latest, read_upserted, upsert

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_root, duck
+from tables_under_test import data_root, duck
 from helpers import assert_same_rows
 from ledgerlens import jobs
 from ledgerlens.plans.oracle import available, reference_sql
