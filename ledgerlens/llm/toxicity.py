@@ -25,6 +25,8 @@ from ledgerlens.llm.sampling import bounded_sample, held_out
 WORD = re.compile(r"[^\W\d_]+")
 #: Distinct words whose scores a worker remembers before it starts over.
 CACHED_WORDS = 500_000
+#: Texts whose words are held in memory together.
+TEXTS_AT_ONCE = 200
 #: Longest part of a word that is looked at; longer "words" are not language.
 LONGEST_WORD = 40
 
@@ -100,6 +102,10 @@ class ToxicityModel:
 
     def score(self, texts: list[str | None]) -> np.ndarray:
         """Probability of being toxic for each text; a text without words gets the bias alone."""
+        parts = [self._score(texts[i : i + TEXTS_AT_ONCE]) for i in range(0, len(texts), TEXTS_AT_ONCE)]
+        return np.concatenate(parts or [np.zeros(0)])
+
+    def _score(self, texts: list[str | None]) -> np.ndarray:
         found = [WORD.findall(t.lower()) if t else [] for t in texts]
         if len(self._known) > CACHED_WORDS:
             self._known = {}
