@@ -52,7 +52,7 @@ def document_frequencies(documents: DataFrame, text: str, index: PassageIndex) -
         index = shared.value
         for batch in batches:
             found = [np.unique(index.grams(index.read(t)[0])[1]) for t in batch[text]]
-            keys, n = np.unique(np.concatenate(found), return_counts=True)
+            keys, n = np.unique(np.concatenate([*found, np.zeros(0, np.int64)]), return_counts=True)
             yield pd.DataFrame({"gram": keys, "n": n})
 
     rows = documents.select(text).mapInPandas(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))

@@ -27,7 +27,8 @@ MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 #: A space after another character always starts a new word.
 BREAK = re.compile(rf" (?<=[^ {MARK}] )")
 SIGNS = ".,;:!?#*$%&"
-CACHED_WORDS = 1_000_000
+#: Words whose pieces a worker remembers before it starts over.
+CACHED_WORDS = 500_000
 
 
 class PieceCodec:
