@@ -1,10 +1,9 @@
 """SentencePiece encoding and decoding with an automaton over the pieces.
 
 One pass of an Aho-Corasick automaton over a text lists, at each character, the
-pieces that end there. For unigram models a Viterbi search relaxes the best sum
-of piece scores at each of these positions. Byte-pair models are defined by
-merging, which the highest sum of scores doesn't reproduce; for them the same
-pass keeps, at each position, the one piece that merging allows there.
+pieces that end there. Byte-pair models are defined by merging, which the highest
+sum of piece scores doesn't reproduce. So the pass keeps, at each position, the
+one piece that merging allows there; the path back from the end is the encoding.
 
 Pieces hold a word mark only at their start, so words are encoded once and
 remembered.
@@ -13,9 +12,11 @@ remembered.
 from __future__ import annotations
 
 import re
+from array import array
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,13 +56,13 @@ class PieceCodec:
         self.ids = list(pieces.values())
         self.tables = MergeTables(tokens, lambda a, b: None if (s := scores.get(a + b)) is None else -s)
         self.joined = {a + b for p in pieces for a, b in zip(p, p[1:])}
-        self.words: dict[str, tuple[int, ...]] = {}
-        self.signs: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}
+        self.signs: dict[str, bytes] = {}
 
     def __reduce__(self):
         return PieceCodec, (self.model,)
 
-    def _encode_word(self, word: str) -> tuple[int, ...]:
+    def _encode_word(self, word: str) -> bytes:
         """Piece ids of a word. Signs after it stand apart if no piece joins them to its last letter."""
         stem = word.rstrip(SIGNS)
         if not stem or stem[-1] == " " or len(stem) == len(word) or word[len(stem) - 1 : len(stem) + 1] in self.joined:
@@ -73,7 +74,7 @@ class PieceCodec:
             self.signs[signs] = self._encode(signs)
         return self.words[stem] + self.signs[signs]
 
-    def _encode(self, marked: str) -> tuple[int, ...]:
+    def _encode(self, marked: str) -> bytes:
         """Piece ids of a text with word marks; characters without a piece fall back to their bytes."""
         found: list[int] = []
         for i, part in enumerate(self.unknown.split(marked)):
@@ -81,7 +82,7 @@ class PieceCodec:
                 found += (self.bytes[b] for b in part.encode("utf-8", "surrogatepass"))
             elif part:
                 found += (self.ids[n] for n in self.tables.encode(part))
-        return tuple(found)
+        return array("i", found).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """Piece ids of a whole text."""
@@ -94,10 +95,7 @@ class PieceCodec:
                 new = {*words}
             for word in new:
                 self.words[word] = self._encode_word(word)
-        found: list[int] = []
-        for ids in map(self.words.__getitem__, words):
-            found += ids
-        return np.array(found, np.int32)
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the space that marks its start."""
@@ -114,6 +112,25 @@ class PieceCodec:
 
         return ids(text)
 
+    def coded(self, text: Column) -> Column:
+        """A struct for each whole text: ``piece_ids``, and ``lossless``, whether decoding them gives the text again."""
+        shared = SparkSession.active().sparkContext.broadcast(self)
+
+        # Arrow arrays throughout: as Python numbers, a batch's ids would take ten times the memory.
+        @F.arrow_udf("piece_ids array<int>, lossless boolean")
+        def both(batch: pa.Array) -> pa.Array:
+            codec = shared.value
+            ids, lossless = [np.zeros(0, np.int32)], []
+            for text in batch:
+                text = text.as_py()
+                ids.append(codec.encode(text))
+                lossless.append(codec.decode(ids[-1]) == (text or ""))
+            ends = np.cumsum([len(i) for i in ids], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids)))
+            return pa.StructArray.from_arrays([lists, pa.array(lossless, pa.bool_())], ["piece_ids", "lossless"])
+
+        return both(text)
+
     def decoded(self, ids: Column) -> Column:
         """The text of each array of piece ids."""
         shared = SparkSession.active().sparkContext.broadcast(self)
@@ -131,13 +148,14 @@ def with_pieces(documents: DataFrame, codec: PieceCodec, text: str = "text") ->
     A column of one of these names is replaced. A missing text counts as an
     empty one: no pieces, lossless.
     """
-    encoded = documents.withColumn("piece_ids", codec.encoded(F.col(text)))
-    return encoded.withColumns(
+    coded = documents.withColumn("__coded", codec.coded(F.col(text)))
+    return coded.withColumns(
         {
-            "n_pieces": F.size("piece_ids").cast("long"),
-            "lossless": codec.decoded(F.col("piece_ids")) == F.coalesce(F.col(text), F.lit("")),
+            "piece_ids": F.col("__coded.piece_ids"),
+            "n_pieces": F.size("__coded.piece_ids").cast("long"),
+            "lossless": F.col("__coded.lossless"),
         }
-    )
+    ).drop("__coded")
 
 
 def document_pieces(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
