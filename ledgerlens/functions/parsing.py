@@ -101,3 +101,14 @@ def try_parse_day(c: str) -> Column:
     """Like :func:`parse_day`, but a malformed value gives NULL instead of an error."""
     t = _day_text(c)
     return F.expr(f"CASE WHEN {_day_valid_sql(c)} THEN CAST(substr({t}, 1, 10) AS DATE) END")
+
+
+def utc_day(c: str) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.expr(f"to_date(to_utc_timestamp({_name(c)}, current_timezone()))")
+
+
+def iso_day_text(c: str, layout: str) -> Column:
+    """Dates written in ``layout`` (such as ``dd.MM.yyyy``) as ``YYYY-MM-DD`` text; any other text as it is."""
+    day = f"CAST(try_to_timestamp(trim({_name(c)}), {_sql_literal(layout)}) AS DATE)"
+    return F.expr(f"coalesce(CAST({day} AS STRING), {_name(c)})")

@@ -1,11 +1,12 @@
-"""Keyed upserts into a Parquet table, rewriting only the buckets a batch touches.
-
-The table is partitioned by ``bucket = pmod(xxhash64(key...), n_buckets)``.
-Merging a batch reads the touched buckets, combines them with the batch,
-checkpoints the result into the cluster's checkpoint folder (so the write
-never reads the files it replaces, and a lost executor recomputes from the
-checkpoint), and overwrites only those bucket folders. Re-applying a batch
-gives the same table, so a replay after a failure leaves no duplicates.
+"""Keyed upserts into a Parquet table, rewriting only the parts a batch touches.
+
+The table is partitioned by an SQL expression over the key, such as a month or
+an id range, so that a batch of neighbouring keys touches few parts. A merge
+first writes the new content of these parts to the cluster's checkpoint folder
+and notes it in the table's merge log; only then does it replace them. If the
+run dies while replacing, the next merge or read does it again from there. The
+log also holds the expression, which stays the same for the table's life.
+Re-applying a batch gives the same table, so a replay leaves no duplicates.
 """
 
 from __future__ import annotations
@@ -16,15 +17,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.session import checkpoint_root
+from ledgerlens.session import scratch_path
 
 BUCKET = "bucket"
 
 
-def bucket_of(keys: list[str], n_buckets: int):
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
-
-
 def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     """The table at ``path``, or None if nothing is there; any other failure to read it stops the job."""
     try:
@@ -35,34 +32,71 @@ def read_table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def _log_path(target: str) -> str:
+    # Folders starting with '_' are skipped by Parquet readers of the target.
+    return f"{target}/_merges"
+
+
+def _note(spark: SparkSession, target: str, content: str, place: str, replaced: bool) -> None:
+    spark.range(1).select(
+        F.lit(content).alias("content"), F.lit(place).alias("place"), F.lit(replaced).alias("replaced")
+    ).write.mode("append").parquet(_log_path(target))
+
+
+def _replace_parts(spark: SparkSession, target: str, content: str, place: str) -> None:
+    (spark.read.parquet(content).hint("rebalance", F.col(BUCKET))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target))
+    _note(spark, target, content, place, True)
+
+
+def _settled_layout(spark: SparkSession, target: str) -> str | None:
+    """The table's partition expression after finishing a merge that was cut short; None for a new table."""
+    log = read_table_or_none(spark, _log_path(target))
+    if log is None:
+        if read_table_or_none(spark, target) is not None:
+            raise ValueError(f"{target} holds a table without a merge log")
+        return None
+    open_merges = log.groupBy("content", "place").agg(F.max("replaced").alias("replaced")).where("NOT replaced")
+    for merge in open_merges.collect():
+        _replace_parts(spark, target, merge["content"], merge["place"])
+    return log.first()["place"]
+
+
 def upsert(
     spark: SparkSession,
     target: str,
     batch: DataFrame,
     keys: list[str],
+    place: str,
     combine: Callable[[DataFrame], DataFrame] | None = None,
-    n_buckets: int = 16,
 ) -> None:
     """Merge ``batch`` into ``target`` by ``keys``.
 
-    ``combine`` reduces the touched buckets' rows together with the batch
-    (all carrying ``bucket``) to one row per key with the same columns; by
-    default a batch row replaces the stored row of its key.
+    ``place`` is a whole-number SQL expression over the keys that partitions a
+    new table; an existing one keeps its own. ``combine`` reduces the touched
+    parts' rows together with the batch (all carrying ``bucket``) to one row
+    per key with the same columns; by default a batch row replaces the stored
+    row of its key.
     """
-    checkpoint_root(spark)
-    new = batch.withColumn(BUCKET, bucket_of(keys, n_buckets))
-    touched = [r[BUCKET] for r in new.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    old = read_table_or_none(spark, target)
-    if combine is None:
-        combine = _replace(keys)
-        new = new.withColumn(_FRESH, F.lit(True))
-        old = None if old is None else old.withColumn(_FRESH, F.lit(False))
-    both = new if old is None else old.where(F.col(BUCKET).isin(touched)).unionByName(new)
-    merged = combine(both).checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(BUCKET).parquet(target))
+    known = _settled_layout(spark, target)
+    place = known or place
+    new = batch.withColumn(BUCKET, F.expr(f"coalesce(CAST({place} AS BIGINT), -1)")).persist()
+    try:
+        touched = [r[BUCKET] for r in new.select(BUCKET).distinct().collect()]
+        if not touched:
+            return
+        rows, old = new, spark.read.parquet(target) if known else None
+        if combine is None:
+            combine = _replace(keys)
+            rows = rows.withColumn(_FRESH, F.lit(True))
+            old = None if old is None else old.withColumn(_FRESH, F.lit(False))
+        both = rows if old is None else old.where(F.col(BUCKET).isin(touched)).unionByName(rows)
+        content = scratch_path(spark, "merge")
+        combine(both).write.parquet(content)
+    finally:
+        new.unpersist()
+    _note(spark, target, content, place, False)
+    _replace_parts(spark, target, content, place)
 
 
 _FRESH = "_fresh"
@@ -92,5 +126,4 @@ def keep_latest(order: list[str], keys: list[str]) -> Callable[[DataFrame], Data
 
 def read_upserted(spark: SparkSession, target: str) -> DataFrame | None:
     """The upserted table without its bucket column (None if nothing was written yet)."""
-    df = read_table_or_none(spark, target)
-    return None if df is None else df.drop(BUCKET)
+    return None if _settled_layout(spark, target) is None else spark.read.parquet(target).drop(BUCKET)

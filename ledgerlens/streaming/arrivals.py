@@ -19,6 +19,8 @@ from ledgerlens.sources.tables import OPERATIONS_SCHEMA
 ARRIVAL = "arrival"
 ARRIVAL_SCHEMA = T.StructType([*OPERATIONS_SCHEMA.fields, T.StructField(ARRIVAL, T.IntegerType())])
 LEDGER_COLUMNS = [f.name for f in OPERATIONS_SCHEMA.fields]
+#: Line ids are given in ascending order, so new lines fall into the latest ranges.
+LINE_RANGE = "rrd_id div 1000000"
 
 
 def read_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,12 +75,12 @@ def append_arrivals(
 
 
 def merge_latest_arrivals(
-    spark: SparkSession, folder: str, target: str, n_buckets: int = 16, stop_after: int | None = None
+    spark: SparkSession, folder: str, target: str, stop_after: int | None = None
 ) -> DataFrame:
     """Merge each arrival into a table holding one current row per marketplace line id.
 
     The current row of a line is the one with the greatest ``loaded_at``, ties
-    broken by the greatest ``row_id``. Only the id buckets an arrival touches
+    broken by the greatest ``row_id``. Only the id ranges an arrival touches
     are rewritten; merging an arrival again gives the same table.
     """
     arrivals = read_arrivals(spark, folder)
@@ -90,7 +92,7 @@ def merge_latest_arrivals(
         if stop_after is not None and merged >= stop_after:
             break
         batch = arrivals.where(F.col(ARRIVAL) == a).select(*LEDGER_COLUMNS)
-        upsert(spark, target, batch, ["rrd_id"], keep_latest(["loaded_at", "row_id"], ["rrd_id"]), n_buckets)
+        upsert(spark, target, batch, ["rrd_id"], LINE_RANGE, keep_latest(["loaded_at", "row_id"], ["rrd_id"]))
         _commit(spark, target, a)
         merged += 1
     table = read_upserted(spark, target)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.functions.commission import DEFAULT_TYPES, OperationTypes
-from ledgerlens.functions.parsing import parse_amount, parse_day
+from ledgerlens.functions.parsing import parse_amount, parse_day, utc_day
 from ledgerlens.functions.text import blank_if_null, is_blank
 from ledgerlens.operators.ledger import ReportWindow, with_row_metrics
 from ledgerlens.operators.lookups import match_rows
@@ -36,6 +36,8 @@ from ledgerlens.sources.tables import OPERATIONS_SCHEMA, text_columns
 from ledgerlens.streaming.arrivals import ARRIVAL_SCHEMA
 
 LEDGER_COLUMNS = [f.name for f in OPERATIONS_SCHEMA.fields]
+#: Running sums are stored by operation month: most arriving lines belong to the latest ones.
+OPERATION_MONTH = "year(op_day) * 100 + month(op_day)"
 
 
 def ledger_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
@@ -89,7 +91,7 @@ def run_late_line_alerts(
     """Flag lines whose UTC load date is more than ``max_lag_days`` after their operation day."""
     target, checkpoint = _locations(spark, "late_line_alerts", target, checkpoint)
     s = ledger_stream(spark, source).withColumn("op_day", parse_day("rr_dt"))
-    lag = F.datediff(F.to_date("loaded_at"), F.col("op_day"))
+    lag = F.datediff(utc_day("loaded_at"), F.col("op_day"))
     alerts = s.where(F.col("op_day").isNotNull() & (lag > max_lag_days)).select(
         "row_id", "rrd_id", blank_if_null("barcode").alias("barcode"), "op_day", "loaded_at",
         lag.cast("int").alias("lag_days"),
@@ -123,7 +125,7 @@ def first_arrival_updates(stream: DataFrame) -> DataFrame:
     the micro-batch's own time (restored when a batch is replayed), so a line
     first seen in this batch has ``seen_first == seen_last``.
     """
-    rest = [c for c in LEDGER_COLUMNS if c not in ("rrd_id", "loaded_at", "row_id")]
+    rest = [c for c in stream.columns if c not in ("rrd_id", "loaded_at", "row_id")]
     seen = stream.withColumn("seen_at", F.current_timestamp())
     return seen.groupBy("rrd_id").agg(
         F.min(F.struct("loaded_at", "row_id", *rest)).alias("first"),
@@ -161,27 +163,28 @@ def run_load_monitor(
 
     Every line of an hour is a re-delivery except the first arrival of each
     line id, so ``n_redelivered`` is the hour's rows minus the first arrivals
-    that fell in it. Row flags go to an exactly-once file sink; first arrivals
-    come from the per-line state, appended once per line.
+    that fell in it. Row flags go to an exactly-once file sink; the per-line
+    state reads them from there, so both counts cover the same lines even if
+    an export lands in between.
     """
     target, checkpoint = _locations(spark, "load_monitor", target, checkpoint)
-    s = ledger_stream(spark, source)
-    flags = s.select(
-        F.date_trunc("hour", "loaded_at").alias("load_hour"),
+    flags = ledger_stream(spark, source).select(
+        "rrd_id", "loaded_at", "row_id",
         (parse_amount("retail_amount").isNull() | parse_amount("ppvz_for_pay").isNull()).cast("int").alias("bad"),
         is_blank("barcode").cast("int").alias("blank"),
     )
     flags_q = (flags.writeStream.format("parquet").option("path", f"{target}/row_flags")
                .option("checkpointLocation", f"{checkpoint}/row_flags").trigger(availableNow=True).start())
     _drain(flags_q)
-    firsts_q = (first_arrival_updates(s).writeStream.outputMode("update")
+    hour = F.date_trunc("hour", "loaded_at").alias("load_hour")
+    lines = spark.readStream.schema(flags.schema).parquet(f"{target}/row_flags").select("rrd_id", "loaded_at", "row_id")
+    firsts_q = (first_arrival_updates(lines).writeStream.outputMode("update")
                 .option("checkpointLocation", f"{checkpoint}/first_arrivals")
                 .foreachBatch(lambda b, i: _write_batch(
-                    _new_first_rows(b).select(F.date_trunc("hour", "loaded_at").alias("load_hour")),
-                    f"{target}/first_arrivals", i))
+                    _new_first_rows(b).select(hour), f"{target}/first_arrivals", i))
                 .trigger(availableNow=True).start())
     _drain(firsts_q)
-    rows = spark.read.parquet(f"{target}/row_flags").groupBy("load_hour").agg(
+    rows = spark.read.parquet(f"{target}/row_flags").groupBy(hour).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum("bad").cast("bigint").alias("n_bad_amount"),
         F.sum("blank").cast("bigint").alias("n_blank_barcode"),
@@ -232,7 +235,7 @@ def run_daily_commission(
         F.count(F.lit(1)).alias("n_rows"),
     )
     q = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda batch, _id: upsert(spark, target, batch, ["barcode", "op_day"]))
+         .foreachBatch(lambda batch, _id: upsert(spark, target, batch, ["barcode", "op_day"], OPERATION_MONTH))
          .trigger(availableNow=True).start())
     _drain(q)
     return read_upserted(spark, target)
@@ -266,7 +269,7 @@ def run_product_summary(
     mapping = match_rows(barcode_match).select("barcode", "qr")
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
-        upsert(spark, partials_path, batch, ["barcode", "op_day"])
+        upsert(spark, partials_path, batch, ["barcode", "op_day"], OPERATION_MONTH)
         partials = read_upserted(spark, partials_path)
         end = partials.agg(F.max("op_day")).first()[0]
         w = ReportWindow(end, days)

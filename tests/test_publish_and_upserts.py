@@ -6,12 +6,14 @@ import csv
 import tempfile
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import build_tables, ledger_line
 from tables_under_test import data_root
 from helpers import assert_same_rows
 from ledgerlens import jobs
+from ledgerlens.operators import upserts
 from ledgerlens.operators.upserts import keep_latest, read_upserted, upsert
 from ledgerlens.plans import families, publish
 from ledgerlens.sources.sinks import read_report, write_report
@@ -76,11 +78,11 @@ def test_upsert_replaces_by_key_and_replays_to_the_same_table(spark):
     target = f"{_scratch()}/table"
     first = spark.createDataFrame([(i, f"v{i}", 1) for i in range(100)], "k int, v string, version int")
     second = spark.createDataFrame([(i, f"w{i}", 2) for i in range(50, 150)], "k int, v string, version int")
-    upsert(spark, target, first, ["k"], n_buckets=8)
-    upsert(spark, target, second, ["k"], n_buckets=8)
+    upsert(spark, target, first, ["k"], "k div 20")
+    upsert(spark, target, second, ["k"], "k div 20")
     want = [(i, f"v{i}", 1) for i in range(50)] + [(i, f"w{i}", 2) for i in range(50, 150)]
     assert_same_rows(read_upserted(spark, target).select("k", "v", "version").collect(), want, "upsert")
-    upsert(spark, target, second, ["k"], n_buckets=8)
+    upsert(spark, target, second, ["k"], "k div 20")
     assert_same_rows(read_upserted(spark, target).select("k", "v", "version").collect(), want, "replay")
 
 
@@ -89,12 +91,41 @@ def test_upsert_keep_latest_ignores_an_older_batch(spark):
     new = spark.createDataFrame([(i, f"new{i}", 5) for i in range(20)], "k int, v string, version int")
     old = spark.createDataFrame([(i, f"old{i}", 3) for i in range(10, 30)], "k int, v string, version int")
     combine = keep_latest(["version"], ["k"])
-    upsert(spark, target, new, ["k"], combine=combine, n_buckets=4)
-    upsert(spark, target, old, ["k"], combine=combine, n_buckets=4)
+    upsert(spark, target, new, ["k"], "k div 8", combine)
+    upsert(spark, target, old, ["k"], "k div 8", combine)
     want = [(i, f"new{i}", 5) for i in range(20)] + [(i, f"old{i}", 3) for i in range(20, 30)]
     assert_same_rows(read_upserted(spark, target).select("k", "v", "version").collect(), want, "keep latest")
 
 
+def test_upsert_touches_only_its_parts_and_keeps_the_stored_layout(spark):
+    target = f"{_scratch()}/table"
+    upsert(spark, target, spark.range(100).selectExpr("id AS k", "'old' AS v"), ["k"], "k div 10")
+    before = {f for f in Path(target).glob("bucket=*/*.parquet")}
+    # Another expression must not spread keys over two places.
+    upsert(spark, target, spark.range(30, 35).selectExpr("id AS k", "'new' AS v"), ["k"], "k % 7")
+    assert {f.parent.name for f in before - set(Path(target).glob("bucket=*/*.parquet"))} == {"bucket=3"}
+    got = [(r["k"], r["v"]) for r in read_upserted(spark, target).collect()]
+    assert_same_rows(got, [(k, "new" if 30 <= k < 35 else "old") for k in range(100)], "one row per key")
+
+
+def test_upsert_cut_short_while_replacing_loses_nothing(spark, monkeypatch):
+    target = f"{_scratch()}/table"
+    upsert(spark, target, spark.range(20).selectExpr("id AS k", "'old' AS v"), ["k"], "k div 10")
+
+    def crash(*_):
+        # The worst moment: the old part is gone, the new one not yet there.
+        for part in Path(target).glob("bucket=1/*"):
+            part.unlink()
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(upserts, "_replace_parts", crash)
+        with pytest.raises(KeyboardInterrupt):
+            upsert(spark, target, spark.range(15, 25).selectExpr("id AS k", "'new' AS v"), ["k"], "k div 10")
+    got = [(r["k"], r["v"]) for r in read_upserted(spark, target).collect()]
+    assert_same_rows(got, [(k, "old" if k < 15 else "new") for k in range(25)], "finished merge")
+
+
 def _union_find(nodes, edges):
     parent = {n: n for n in nodes}
 
