@@ -37,7 +37,7 @@ from ledgerlens.operators.metrics import (
     summary_columns,
     summary_metrics,
 )
-from ledgerlens.sources.tables import LedgerTables
+from ledgerlens.sources.tables import LedgerTables, require_columns
 
 SUMMARY_COLUMNS = ["commission_sum", "avg_rk", "avg_spp", "avg_total"]
 PRODUCT_ATTRIBUTES = ["create_date", "se", "product_type", "product", "link_photo"]
@@ -217,7 +217,7 @@ def product_attribute_block(
     """Catalogue attributes per report ``qr``, looked up strictly.
 
     ``keys`` (default: the product summary's keys) may carry more columns,
-    which follow the attributes.
+    which follow the attributes. An attribute that the catalogue lacks is left out.
 
     A report ``qr`` with no catalogue row, or with several, stops the job with
     an error naming it. The check sits in the ``qr`` column itself so that no
@@ -225,12 +225,12 @@ def product_attribute_block(
     """
     if keys is None:
         keys = product_commission_summary(tables, window, days, types).select("qr")
+    present = [c for c in PRODUCT_ATTRIBUTES if c in tables.products.columns]
     cat = first_per_key(
         tables.products.select(
-            blank_if_null("qr").alias("qr"), "row_id",
-            *[blank_if_null(c).alias(c) for c in PRODUCT_ATTRIBUTES],
+            blank_if_null("qr").alias("qr"), "row_id", *[blank_if_null(c).alias(c) for c in present],
         ),
-        ["qr"], ["row_id"], PRODUCT_ATTRIBUTES, count_as="n_products",
+        ["qr"], ["row_id"], present, count_as="n_products",
     )
     n = F.coalesce(F.col("n_products"), F.lit(0))
     checked_qr = F.when(n == 1, F.col("qr")).otherwise(
@@ -241,7 +241,7 @@ def product_attribute_block(
     )
     extra = [c for c in keys.columns if c != "qr"]
     return keys.join(cat, "qr", "left").select(
-        checked_qr.alias("qr"), *PRODUCT_ATTRIBUTES, F.lit(IMAGE_FORMULA).alias("product_image"),
+        checked_qr.alias("qr"), *present, F.lit(IMAGE_FORMULA).alias("product_image"),
         *extra,
     )
 
@@ -298,6 +298,7 @@ def barcode_attribute_block(
     barcode takes the category of the first card-less row; otherwise it is
     ``''``.
     """
+    require_columns(tables.products, PRODUCT_ATTRIBUTES, "products")
     w = _window(tables, window, days)
     facts = window_facts(tables.operations, w, types)
     # One pass over the window facts: the first line of each (barcode, listing).
@@ -383,7 +384,8 @@ def product_commission_report(
     m = match_rows(tables.barcode_match).select("barcode", "qr")
     wide = summary_with_day_matrix(p.join(m, "barcode"), "qr", w)
     attrs = product_attribute_block(tables, w, keys=wide)
-    return attrs.select("qr", *PRODUCT_ATTRIBUTES, "product_image", *SUMMARY_COLUMNS, *day_labels(w)) \
+    present = [c for c in PRODUCT_ATTRIBUTES if c in attrs.columns]
+    return attrs.select("qr", *present, "product_image", *SUMMARY_COLUMNS, *day_labels(w)) \
         .orderBy("qr")
 
 

@@ -9,12 +9,15 @@ later step, and reads only the columns a job selects (Parquet column pruning).
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+import hashlib
+from collections.abc import Iterable
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerlens.functions.parsing import iso_day_text
 from ledgerlens.functions.text import blank_if_null
 
 S, L, TS = T.StringType(), T.LongType(), T.TimestampType()
@@ -68,6 +71,9 @@ SCHEMAS = {
     "cards": CARDS_SCHEMA,
 }
 
+#: Columns that an export may leave out; jobs that need them stop.
+OPTIONAL = {"products": ("create_date", "se", "product_type", "product", "link_photo")}
+
 
 class MissingColumnsError(ValueError):
     """A source lacks columns its declared schema requires."""
@@ -77,12 +83,16 @@ def text_columns(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields if isinstance(f.dataType, T.StringType)]
 
 
-def _conform(df: DataFrame, schema: T.StructType, source: str) -> DataFrame:
-    have = set(df.columns)
-    missing = [f.name for f in schema.fields if f.name not in have]
+def require_columns(df: DataFrame, names: Iterable[str], source: str) -> None:
+    """Stop with the missing names if ``df`` lacks any of ``names``."""
+    missing = [n for n in names if n not in df.columns]
     if missing:
         raise MissingColumnsError(f"{source} lacks declared columns: {', '.join(missing)}")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def _conform(df: DataFrame, schema: T.StructType, source: str, optional: tuple[str, ...]) -> DataFrame:
+    require_columns(df, [f.name for f in schema.fields if f.name not in optional], source)
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields if f.name in df.columns])
 
 
 def read_declared(
@@ -91,14 +101,17 @@ def read_declared(
     schema: T.StructType,
     fmt: str = "parquet",
     options: dict[str, str] | None = None,
+    optional: tuple[str, ...] = (),
 ) -> DataFrame:
     """Read one export with its declared schema, text stored as it is (NULL kept).
 
     Parquet keeps its own ``row_id``. A CSV export (header row, every cell
-    text) gets ``row_id`` from its position in the file unless it has one.
+    text) gets ``row_id`` from its position in the file unless it has one; the
+    files of a folder follow each other by name. Columns in ``optional`` may be
+    missing.
     """
     if fmt == "parquet":
-        return _conform(spark.read.options(**(options or {})).parquet(path), schema, path)
+        return _conform(spark.read.options(**(options or {})).parquet(path), schema, path, optional)
     if fmt == "csv":
         opts = {
             "header": "true",
@@ -111,16 +124,19 @@ def read_declared(
         opts.update(options or {})
         raw = spark.read.options(**opts).csv(path)
         if "row_id" not in raw.columns:
-            raw = raw.withColumn("row_id", _csv_source_order())
-        return _conform(raw, schema, path)
+            raw = _with_source_order(raw)
+        return _conform(raw, schema, path, optional)
     raise ValueError(f"unsupported format: {fmt}")
 
 
-def _csv_source_order():
-    # A CSV file has no stored row number. The id Spark assigns at the scan
-    # follows the file within each split; for an export split across files or
-    # blocks, give the export an explicit row_id column instead.
-    return F.monotonically_increasing_id()
+def _with_source_order(raw: DataFrame) -> DataFrame:
+    # One task reads a whole file, so Spark's ids ascend within it (in their
+    # lower 33 bits); tasks take files by size, so the file's place goes first.
+    places = raw.sparkSession.createDataFrame(
+        [(name, place) for place, name in enumerate(sorted(raw.inputFiles()))], "__file string, __place long"
+    )
+    at = raw.select("*", F.input_file_name().alias("__file"), F.monotonically_increasing_id().alias("__at"))
+    return at.join(places, "__file").withColumn("row_id", F.expr("shiftleft(__place, 33) + __at % shiftleft(1L, 33)"))
 
 
 def with_blank_text(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -137,22 +153,32 @@ class LedgerTables:
 
     ``folder`` holds ``operations``, ``barcode_match``, ``products`` and
     ``cards`` as ``<name>.parquet`` (or ``<name>.csv`` with ``fmt='csv'``).
+    ``date_format`` names a layout of operation dates, such as ``dd.MM.yyyy``,
+    that is read beside ``YYYY-MM-DD``.
     """
 
     spark: SparkSession
     folder: str | None = None
     fmt: str = "parquet"
     frames: dict[str, DataFrame] = field(default_factory=dict)
+    date_format: str | None = None
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, fmt: str = "parquet") -> "LedgerTables":
-        return cls(spark=spark, folder=folder.rstrip("/"), fmt=fmt)
+    def open(cls, spark: SparkSession, folder: str, fmt: str = "parquet", date_format: str | None = None) -> "LedgerTables":
+        return cls(spark=spark, folder=folder.rstrip("/"), fmt=fmt, date_format=date_format)
 
     @classmethod
     def of(cls, spark: SparkSession, **frames: DataFrame) -> "LedgerTables":
         """Wrap DataFrames already in hand (for example a stream's micro-batch)."""
         return cls(spark=spark, frames=dict(frames))
 
+    @property
+    def label(self) -> str:
+        """A folder name for what is published from these exports, different for each source folder."""
+        if self.folder is None:
+            return "unnamed"
+        return f"{self.folder.rsplit('/', 1)[-1]}-{hashlib.sha1(self.folder.encode()).hexdigest()[:10]}"
+
     def path(self, name: str) -> str:
         if self.folder is None:
             raise ValueError(f"no folder to read {name} from")
@@ -160,13 +186,14 @@ class LedgerTables:
 
     def table(self, name: str) -> DataFrame:
         if name not in self.frames:
-            self.frames[name] = read_declared(self.spark, self.path(name), SCHEMAS[name], self.fmt)
+            df = read_declared(self.spark, self.path(name), SCHEMAS[name], self.fmt, optional=OPTIONAL.get(name, ()))
+            if name == "operations" and self.date_format:
+                df = df.withColumn("rr_dt", iso_day_text("rr_dt", self.date_format))
+            self.frames[name] = df
         return self.frames[name]
 
     def with_frame(self, name: str, df: DataFrame) -> "LedgerTables":
-        frames = dict(self.frames)
-        frames[name] = df
-        return LedgerTables(self.spark, self.folder, self.fmt, frames)
+        return replace(self, frames=self.frames | {name: df})
 
     @property
     def operations(self) -> DataFrame:
