@@ -395,14 +395,24 @@ def report_as_of_date(
     return s.select(F.lit(as_of).alias("as_of"), *s.columns)
 
 
+#: The cells of a ledger line that the summaries read.
+SUMMARY_CELLS = ["barcode", "supplier_oper_name", "rr_dt", "retail_amount", "ppvz_for_pay", "ppvz_spp_prc"]
+
+
 def deduplicated_product_summary(
     tables: LedgerTables, days: int = 30, types: OperationTypes = DEFAULT_TYPES
 ) -> DataFrame:
-    """The product summary over the ledger with each marketplace line once (its first row)."""
+    """The product summary over the ledger with each marketplace line once (its first row).
+
+    Lines are shuffled with the cells that the summary reads; the others are left empty.
+    """
     ops = tables.operations
-    first = first_per_key(ops, ["rrd_id"], ["row_id"], [c for c in ops.columns if c not in ("rrd_id", "row_id")])
-    deduped = tables.with_frame("operations", first.select(*ops.columns))
-    return reports.product_commission_summary(deduped, days=days, types=types)
+    window = report_window(first_per_key(ops, ["rrd_id"], ["row_id"], ["rr_dt"]), days)
+    first = first_per_key(ops, ["rrd_id"], ["row_id"], SUMMARY_CELLS)
+    lines = first.select(
+        *[c if c in first.columns else F.lit(None).cast(kind).alias(c) for c, kind in ops.dtypes]
+    )
+    return reports.product_commission_summary(tables.with_frame("operations", lines), window, types=types)
 
 
 def unmapped_barcodes(

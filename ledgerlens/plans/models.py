@@ -203,7 +203,7 @@ def return_likelihood_model(
         .alias("subject_name"),
         F.coalesce("spp_prc", F.lit(0.0)).alias("spp"),
         F.log1p("retail").alias("log_price"),
-    )
+    ).persist()
     train, test = f.randomSplit([train_fraction, 1 - train_fraction], seed=seed)
     indexer = StringIndexer(inputCol="subject_name", outputCol="cat_idx", handleInvalid="keep",
                             stringOrderType="alphabetAsc")
@@ -223,6 +223,7 @@ def return_likelihood_model(
         raise ValueError(f"{len(coef)} coefficients for {len(names)} named features")
     rows = [(n, float(b)) for n, b in zip(names, coef)] + [("intercept", float(lr.intercept))]
     n_train, n_test = train.count(), test.count()
+    f.unpersist()
     spark = tables.spark
     terms = spark.createDataFrame(rows, "term string, coefficient double")
     return terms.select(

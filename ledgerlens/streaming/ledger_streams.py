@@ -40,7 +40,7 @@ LEDGER_COLUMNS = [f.name for f in OPERATIONS_SCHEMA.fields]
 OPERATION_MONTH = "year(op_day) * 100 + month(op_day)"
 
 
-def ledger_stream(spark: SparkSession, source: str, files_per_trigger: int = 1) -> DataFrame:
+def ledger_stream(spark: SparkSession, source: str, files_per_trigger: int = 1000) -> DataFrame:
     """The ledger exports landing in ``source`` as a stream with the declared schema.
 
     Exports land in ``arrival=<n>`` sub-folders (see :mod:`ledgerlens.streaming.arrivals`).
