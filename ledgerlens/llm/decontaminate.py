@@ -1,10 +1,10 @@
 """Benchmark items that leaked into a corpus, copied or edited.
 
-Every item is cut into short windows of word n-grams; of each window, the n-gram
-that the fewest documents hold becomes a seed. So any run of words that an item
-and a document share beyond a window's length has a seed in it, and common
-phrases rarely do. Where a document holds a seed, its words around it are
-aligned with the item, and the score tells how much of the item is there.
+A leak is an item that aligns with a part of a document at a high enough score.
+Such an alignment can't do without a number of the item's pairs of neighbouring
+words, each with one other word between them at most. So only where a document
+holds that many pairs of an item close together are its words aligned with the
+item, and still no leak is missed.
 """
 
 from __future__ import annotations
@@ -16,12 +16,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.passages import MATCH, PassageIndex, align
+from ledgerlens.llm.passages import MATCH, WORD_BITS, PassageIndex, align
 
-#: N-grams of an item from which the rarest is taken.
-WINDOW = 4
 #: Least score of a leak, as a share of the score of a full copy.
 LEAST_SCORE = 0.5
+#: Fewer equal words than this are no leak, however short the item.
+LEAST_WORDS = 3
 #: Characters of items that are held in memory at once; more items take more passes over the documents.
 BLOCK_CHARACTERS = 20_000_000
 CACHED_ALIGNMENTS = 100_000
@@ -37,26 +37,65 @@ def item_blocks(items: DataFrame, key: str, text: str) -> Iterator[list[tuple]]:
         yield sorted(((r.key, r.text) for r in rows), key=lambda r: (r[0] is not None, r))
 
 
-def rare_seeds(keys: np.ndarray, counts: dict[int, int]) -> np.ndarray:
-    """Positions of the rarest n-gram of each window; of equally rare ones, the first."""
-    rarity = np.array([counts.get(k, 0) for k in keys.tolist()])
-    starts = range(max(1, len(keys) - WINDOW + 1)) if len(keys) else ()
-    return np.array(sorted({s + int(rarity[s : s + WINDOW].argmin()) for s in starts}), np.int64)
+class PairIndex:
+    """Where pairs of neighbouring words stand in items, to tell which items a text may hold.
 
+    Say an alignment of an item of n words has m equal ones. Of the m - 1 steps
+    between them, p keep a pair with one word between at most, g leave out words
+    of the item and cost 1 or more, and the others cost 2 or more. The score is
+    then 2 + 2p + g at most, and p + 2g < n. For a score of s, p is therefore at
+    least (2s - n - 3) / 3, and the equal words lie within 3n - s words.
 
-def document_frequencies(documents: DataFrame, text: str, index: PassageIndex) -> dict[int, int]:
-    """In how many documents each indexed n-gram stands; n-grams in none are left out."""
-    shared = documents.sparkSession.sparkContext.broadcast(index)
-
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = shared.value
-        for batch in batches:
-            found = [np.unique(index.grams(index.read(t)[0])[1]) for t in batch[text]]
-            keys, n = np.unique(np.concatenate([*found, np.zeros(0, np.int64)]), return_counts=True)
-            yield pd.DataFrame({"gram": keys, "n": n})
+    As that many pairs are needed, half as many can be left out of the index:
+    those that most items share, which would be found everywhere.
+    """
 
-    rows = documents.select(text).mapInPandas(counted, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    return {r.gram: r.n for r in rows.collect()}
+    def __init__(self, items: list[np.ndarray]):
+        n = np.array([len(i) for i in items], np.int64)
+        score = np.ceil(LEAST_SCORE * MATCH * n).astype(np.int64)
+        pairs = np.maximum(-(-(2 * score - n - 3) // 3), 1)
+        self.reach = 3 * n - score
+        self.needed = pairs - pairs // 2
+        long = [i for i, item in enumerate(items) if len(item) >= LEAST_WORDS]
+        keys = np.concatenate([np.zeros(0, np.int64), *(items[i][:-1] << WORD_BITS | items[i][1:] for i in long)])
+        owners = np.repeat(np.array(long, np.int64), n[long] - 1)
+        _, same, times = np.unique(keys, return_inverse=True, return_counts=True)
+        order = np.lexsort((-times[same], owners))
+        rank = np.arange(len(keys)) - np.searchsorted(owners, owners)
+        order = order[rank >= (pairs // 2)[owners]]
+        order = order[np.argsort(keys[order], kind="stable")]
+        self.owners = owners[order]
+        self.keys, self.first, self.times = np.unique(keys[order], return_index=True, return_counts=True)
+
+    def regions(self, numbers: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Parts of a text that may hold an item: (item, first and end position)."""
+        if len(numbers) < LEAST_WORDS or not len(self.keys):
+            return
+        pairs = np.concatenate([numbers[:-1] << WORD_BITS | numbers[1:], numbers[:-2] << WORD_BITS | numbers[2:]])
+        at = np.flatnonzero((pairs >> WORD_BITS > 0) & (pairs & ((1 << WORD_BITS) - 1) > 0))
+        slots = np.minimum(np.searchsorted(self.keys, pairs[at]), len(self.keys) - 1)
+        there = self.keys[slots] == pairs[at]
+        at, slots = at[there], slots[there]
+        at = np.where(at < len(numbers) - 1, at, at - (len(numbers) - 1))
+        times = self.times[slots]
+        inside = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        owners, at = self.owners[np.repeat(self.first[slots], times) + inside], np.repeat(at, times)
+        order = np.lexsort((at, owners))
+        owners, at = owners[order], at[order]
+        # The last of the pairs needed, counted from each one.
+        last = np.arange(len(at)) + self.needed[owners] - 1
+        full = np.flatnonzero(last < len(at))
+        full = full[(owners[last[full]] == owners[full]) & (at[last[full]] - at[full] <= self.reach[owners[full]])]
+        item, first, end = -1, 0, 0
+        for owner, place in zip(owners[full].tolist(), at[full].tolist()):
+            reach = int(self.reach[owner])
+            if owner != item or place - reach > end:
+                if item >= 0:
+                    yield item, first, end
+                item, first = owner, max(0, place - reach)
+            end = place + reach + 2
+        if item >= 0:
+            yield item, first, end
 
 
 def leaks(
@@ -66,8 +105,8 @@ def leaks(
 
     One row for each pair: the document's key and the item's, score (1 for a
     full copy, at least LEAST_SCORE), and the words of the item found there.
-    Items of fewer than three words are too short to tell a leak and never
-    reported, nor are missing texts.
+    Items of which fewer than LEAST_WORDS words are found are never reported,
+    nor are missing texts.
     """
     spark = documents.sparkSession
     kinds = {key: documents.schema[key].dataType.simpleString(), item_key: items.schema[item_key].dataType.simpleString()}
@@ -75,21 +114,18 @@ def leaks(
     found = spark.createDataFrame([], schema)
     for block in item_blocks(items, item_key, item_text):
         index = PassageIndex(t for _, t in block)
-        counts = document_frequencies(documents, text, index)
-        index.choose(lambda keys, counts=counts: rare_seeds(keys, counts))
-        shared = spark.sparkContext.broadcast((index, [k for k, _ in block]))
+        shared = spark.sparkContext.broadcast((index, PairIndex(index.passages), [k for k, _ in block]))
 
         def aligned(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            index, keys = shared.value
+            index, pairs, keys = shared.value
             known: dict[tuple[int, bytes], tuple[int, int]] = {}
             for batch in batches:
                 rows = []
                 for doc, content in zip(batch[key], batch[text]):
                     numbers, _ = index.read(content)
                     best: dict[int, tuple[int, int]] = {}
-                    for passage, start in index.candidates(numbers):
-                        words = index.passages[passage]
-                        around = numbers[max(0, start - len(words) // 2) : max(0, start + len(words) + len(words) // 2)]
+                    for passage, first, end in pairs.regions(numbers):
+                        words, around = index.passages[passage], numbers[first:end]
                         at = passage, around.tobytes()
                         if at not in known:
                             if len(known) > CACHED_ALIGNMENTS:
@@ -98,7 +134,7 @@ def leaks(
                         best[passage] = max(best.get(passage, (0, 0)), known[at])
                     for passage, (score, equal) in best.items():
                         share = score / (MATCH * len(index.passages[passage]))
-                        if share >= LEAST_SCORE:
+                        if share >= LEAST_SCORE and equal >= LEAST_WORDS:
                             rows.append((doc, keys[passage], share, equal))
                 yield pd.DataFrame(rows, columns=[key, item_key, "score", "n_words"])
 

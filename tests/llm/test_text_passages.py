@@ -86,6 +86,29 @@ def test_copied_and_edited_items_are_found_and_others_left(spark):
     assert leaks(documents, benchmark.limit(0)).count() == leaks(documents.limit(0), benchmark).count() == 0
 
 
+def test_scores_of_much_edited_copies_equal_a_full_alignment(spark):
+    draw = random.Random(3)
+    items = [words(draw, n) for n in (15, 24, 40, 40, 40, 40)]
+    copies = []
+    for item, every in zip(items, (5, 3, 3, 4, 5, 6)):
+        copies.append([w for i, w in enumerate(item, 1) if i % every])
+        copies.append(["changed" if i % every == 0 else w for i, w in enumerate(item, 1)])
+    copies.append([w for pair in zip(items[2], words(draw, 40)) for w in pair])
+    texts = [[*words(draw, 50), *copy, *words(draw, 50)] for copy in copies]
+    numbers = {w: i for i, w in enumerate({w for t in [*texts, *items] for w in t}, 1)}
+    numbered = lambda text: np.array([numbers[w] for w in text])
+    expected = {}
+    for doc, text in enumerate(texts):
+        for number, item in enumerate(items):
+            score = align(numbered(item), numbered(text), -len(item), len(text))[0] / (2 * len(item))
+            if score >= 0.5:
+                expected[doc, number] = score
+    documents = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id): r.score for r in leaks(documents, benchmark).collect()} == expected
+    assert len(expected) == len(copies)
+
+
 def test_license_spans_hold_the_statement(spark):
     text = "Some words first.\n" + TEMPLATES["MIT"] + " More, and again: " + TEMPLATES["GPL-3.0"].replace("work", "small work")
     documents = spark.createDataFrame([(1, text), (2, "Licensed under no terms at all."), (3, None)], "doc_id long, text string")
