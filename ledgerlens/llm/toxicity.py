@@ -27,7 +27,7 @@ WORD = re.compile(r"[^\W\d_]+")
 CACHED_WORDS = 500_000
 #: Texts whose words are held in memory together.
 TEXTS_AT_ONCE = 200
-#: Longest part of a word that is looked at; longer "words" are not language.
+#: Longer runs of letters are words written without spaces, and count as several.
 LONGEST_WORD = 40
 
 
@@ -52,9 +52,18 @@ class ToxicityParameters:
     seed: int = 7
 
 
+def words_of(text: str | None, p: ToxicityParameters) -> list[str]:
+    """The words of a text in lower case; long runs of letters in parts that overlap, so that no n-gram is lost."""
+    words = WORD.findall(text.lower()) if text else []
+    if not words or max(map(len, words)) <= LONGEST_WORD:
+        return words
+    shared = p.longest - 1
+    return [w[i : i + LONGEST_WORD] for w in words for i in range(0, max(len(w) - shared, 1), LONGEST_WORD - shared)]
+
+
 def subword_buckets(words: list[str], p: ToxicityParameters) -> tuple[np.ndarray, np.ndarray]:
     """Hashed n-grams of ``<word>`` and of the word itself: (buckets, how many for each word)."""
-    marked = [f"<{w[:LONGEST_WORD]}>" for w in words]
+    marked = [f"<{w}>" for w in words]
     codes = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     lengths = np.fromiter(map(len, marked), np.int64, len(marked))
     ends = np.repeat(np.cumsum(lengths), lengths)
@@ -106,7 +115,7 @@ class ToxicityModel:
         return np.concatenate(parts or [np.zeros(0)])
 
     def _score(self, texts: list[str | None]) -> np.ndarray:
-        found = [WORD.findall(t.lower()) if t else [] for t in texts]
+        found = [words_of(t, self.parameters) for t in texts]
         if len(self._known) > CACHED_WORDS:
             self._known = {}
         known = self._known
@@ -138,7 +147,7 @@ def train_toxicity(
     documents = []
     rng = np.random.default_rng(p.seed)
     for text in texts:
-        words = WORD.findall((text or "").lower())
+        words = words_of(text, p)
         if len(words) > p.training_words:
             words = [words[i] for i in rng.choice(len(words), p.training_words, replace=False)]
         documents.append(np.fromiter((number.setdefault(w, len(number)) for w in words), np.int64, len(words)))
@@ -205,7 +214,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, p: ToxicityParameters
     @F.pandas_udf("string")
     def drawn(batch: pd.Series) -> pd.Series:
         rng = np.random.default_rng(p.seed)
-        found = (WORD.findall((t or "").lower()) for t in batch)
+        found = (words_of(t, p) for t in batch)
         return pd.Series(
             " ".join(w if len(w) <= p.training_words else rng.choice(w, p.training_words, replace=False)) for w in found
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.language import document_languages, fit_languages
 from ledgerlens.llm.quality import document_quality, text_statistics
-from ledgerlens.llm.toxicity import ToxicityParameters, train_toxicity
+from ledgerlens.llm.toxicity import ToxicityParameters, train_toxicity, words_of
 from ledgerlens.llm.url_filter import judge_addresses
 
 
@@ -54,6 +54,18 @@ def test_a_misspelt_insult_still_counts():
     assert train_toxicity([], []).score(["any"])[0] == 0.5
 
 
+def test_every_part_of_a_text_without_spaces_counts():
+    # Invented texts; the second kind stands for insults.
+    polite, rude = "what a lovely garden walk today", "you worthless rotten stupid person"
+    model = train_toxicity([polite, rude] * 40, [0, 1] * 40, ToxicityParameters(steps=60))
+    kind, insult = polite.replace(" ", ""), rude.replace(" ", "")
+    clean, late, latest = model.score([kind * 6, kind * 3 + insult * 3, kind * 2 + insult * 4])
+    assert clean < late < latest
+    parts = words_of("Ab " + "abcdefghijklmnopqrstuvwxyz" * 9, ToxicityParameters())
+    grams = {part[i : i + 5] for part in parts for i in range(len(part) - 4)}
+    assert len(grams) == 26 and parts[0] == "ab" and parts[-1].endswith("xyz") and max(map(len, parts)) <= 40
+
+
 def test_rules_decide_first_and_trees_the_rest(spark):
     urls = ["http://A.net/x", "https://example.net/en/1?q=a/b", "http://www.example.com/de/", "http://b.org/fr/x#y", "http://net", "b.org/fr/", None]
     urls += [f"http://h{i}.net/page/{i}" for i in range(30)] + [f"http://h{i}.org/fr/{i}" for i in range(30)]
