@@ -37,6 +37,16 @@ WINDOW = 2
 #: Words that may be added or missing before the alignment leaves its band.
 BAND = 6
 LEAST_COVERAGE = 0.8
+#: What tells licenses apart that are named alike: their names, conditions and versions.
+TELLING = re.compile(
+    r"\b(?:mit|isc|bsd|apache|mozilla|eclipse|zlib|lesser|library|affero|documentation|by(?:-(?:nc|sa|nd))+"
+    r"|noncommercial|sharealike|noderivatives|noderivs)\b|\d+(?:\.\d+)*"
+)
+
+
+def telling(statement: str) -> set[str]:
+    """The words of a statement that say which license it means; version 2.0 is version 2."""
+    return {re.sub(r"(?<=\d)(\.0)+$", "", w) for w in TELLING.findall(statement.lower())}
 
 
 def winnow(keys: np.ndarray) -> np.ndarray:
@@ -54,26 +64,30 @@ def license_matches(
 
     One row for each place: the document's key, license (the template's name),
     coverage, and span_start and span_end, positions in the text's characters.
-    Where two templates of the list start alike, both may be reported. A missing
-    or empty text has none.
+    A place that names another license or version than the template isn't one of
+    its places. Where two templates of the list start alike, both may be
+    reported. A missing or empty text has none.
     """
     index = PassageIndex(templates.values())
     index.choose(winnow)
-    shared = documents.sparkSession.sparkContext.broadcast((index, list(templates)))
+    shared = documents.sparkSession.sparkContext.broadcast((index, list(templates), [telling(t) for t in templates.values()]))
 
     @F.pandas_udf("array<struct<license string, coverage double, span_start long, span_end long>>")
     def scanned(batch: pd.Series) -> pd.Series:
-        index, names = shared.value
+        index, names, told = shared.value
         out = []
         for content in batch:
             numbers, written = index.read(content)
-            places = set()
+            places, spans = set(), []
             for passage, start in index.candidates(numbers):
                 words = index.passages[passage]
                 _, equal, first, end = align(words, numbers, start - BAND, start + BAND)
                 if equal >= LEAST_COVERAGE * len(words):
-                    places.add((passage, first, end, equal / len(words)))
-            spans = [m.span() for m in re.finditer(r"\S+", content)] if places else []
+                    spans = spans or [m.span() for m in re.finditer(r"\S+", content)]
+                    # A last word that differs, such as the version, lies just behind the equal ones.
+                    last = min(end + len(words) - equal, len(written)) - 1 if numbers[end - 1] != words[-1] else end - 1
+                    if telling(content[spans[written[first]][0] : spans[written[last]][1]]) == told[passage]:
+                        places.add((passage, first, end, equal / len(words)))
             out.append(
                 [
                     {"license": names[p], "coverage": share, "span_start": spans[written[first]][0], "span_end": spans[written[end - 1]][1]}

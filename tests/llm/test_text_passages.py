@@ -116,6 +116,21 @@ def test_license_spans_hold_the_statement(spark):
     assert found["MIT"] == (1, TEMPLATES["MIT"]) and found["GPL-3.0"][1].endswith("version 3.") and len(found) == 2
 
 
+def test_statements_of_other_versions_and_licenses_are_not_mixed_up(spark):
+    statements = [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "Licensed under the Apache License, Version 1.1.",
+        "Licensed under CC BY-NC-SA 4.0.",
+        "Released under the ISC License.",
+        "Licensed under the Apache License, Version 2",
+    ]
+    wrong = {0: "GPL-3.0", 1: "GPL-3.0", 2: "Apache-2.0", 3: "CC-BY-NC-4.0", 4: "MIT"}
+    documents = spark.createDataFrame([(i, f"Some words. {s} And more.") for i, s in enumerate(statements)], "doc_id long, text string")
+    found = {(r.doc_id, r.license) for r in license_matches(documents).collect()}
+    assert not found & set(wrong.items()) and (5, "Apache-2.0") in found
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     keys = np.arange(-5000, 5000)
     now, grown = jump_hash(keys, 40), jump_hash(keys, 41)
