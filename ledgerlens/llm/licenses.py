@@ -1,42 +1,54 @@
-"""License statements in documents, with how much of each is there and where.
+"""Licenses in documents, with how much of each is there and where.
 
-Templates are fingerprinted by winnowing: of each few neighbouring word n-grams,
-the one with the smallest hash is kept in an inverted index. A document's
-n-grams are looked up there; where one is found, the template is aligned with the
-words around it, within a band of small shifts.
+Short statements that name a license are fingerprinted by winnowing: of each few
+neighbouring word n-grams, the one with the smallest hash is kept in an inverted
+index. Where a document holds one, the statement is aligned with the words
+around it, within a band of small shifts.
+
+Whole license texts and notices are found by all their n-grams: those that a
+document holds in the same order, close together, make up a part of the text.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
+from collections import Counter
+from importlib.resources import files
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.passages import PassageIndex, align
+from ledgerlens.llm.passages import GRAM, PassageIndex, align
 
 #: Customary statements by which a text or file names its license.
 TEMPLATES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "Apache-2.0 notice": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in'
-    " compliance with the License. You may obtain a copy of the License at",
-    "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the"
-    " following conditions are met",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "GPL notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-    " Public License as published by the Free Software Foundation",
     "MIT": "Released under the MIT License.",
-    "MIT notice": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
-    ' documentation files (the "Software"), to deal in the Software without restriction',
+    "ISC": "Released under the ISC License.",
+    "BSD": "Released under the BSD License.",
+    "MPL-2.0": "Licensed under the Mozilla Public License, version 2.0.",
+    **{
+        f"{short}-{version}": f"This work is licensed under the GNU {kind}General Public License, version {version.removesuffix('.0')}."
+        for short, kind, versions in (("GPL", "", ("2.0", "3.0")), ("LGPL", "Lesser ", ("2.1", "3.0")), ("AGPL", "Affero ", ("3.0",)))
+        for version in versions
+    },
+    **{
+        f"CC-{kind}-{version}": f"Licensed under CC {kind} {version}."
+        for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
+        for version in ("3.0", "4.0")
+    },
 }
 #: Neighbouring n-grams of which one is kept: every shared run of GRAM + WINDOW - 1 words is found.
 WINDOW = 2
 #: Words that may be added or missing before the alignment leaves its band.
 BAND = 6
 LEAST_COVERAGE = 0.8
+#: Words of a license text from which a part of it is reported, and other words that may stand between them.
+LEAST_WORDS = 20
+LONGEST_GAP = 50
 #: What tells licenses apart that are named alike: their names, conditions and versions.
 TELLING = re.compile(
     r"\b(?:mit|isc|bsd|apache|mozilla|eclipse|zlib|lesser|library|affero|documentation|by(?:-(?:nc|sa|nd))+"
@@ -57,43 +69,115 @@ def winnow(keys: np.ndarray) -> np.ndarray:
     return np.array(sorted({s + last(hashes[s : s + WINDOW]) for s in starts}), np.int64)
 
 
+def license_texts() -> dict[str, str]:
+    """Whole texts and notices of common licenses, by name."""
+    folder = files("ledgerlens.llm") / "license_texts"
+    return {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in sorted(folder.iterdir(), key=lambda f: f.name) if f.name.endswith(".txt")}
+
+
+def longest_rise(places: list[int]) -> list[int]:
+    """Positions of a longest part of a list that only rises."""
+    tails, ends, before = [], [], []
+    for i, place in enumerate(places):
+        k = bisect_left(tails, place)
+        before.append(ends[k - 1] if k else -1)
+        tails[k : k + 1], ends[k : k + 1] = [place], [i]
+    chain, at = [], ends[-1] if ends else -1
+    while at >= 0:
+        chain.append(at)
+        at = before[at]
+    return chain[::-1]
+
+
+def text_parts(index: PassageIndex, numbers: np.ndarray) -> list[tuple[int, int, int, int, int, int]]:
+    """Parts of the indexed texts: (text, equal words, first and end position here, first and end position in the text)."""
+    at, keys = index.grams(numbers)
+    least = -(-LEAST_WORDS // GRAM)
+    if len(at) < least:
+        return []
+    first = np.searchsorted(index.keys, keys)
+    times = np.searchsorted(index.keys, keys, "right") - first
+    hits = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+    owners, places, at = index.owners[hits], index.places[hits], np.repeat(at, times)
+    order = np.lexsort((-places, at, owners))
+    owners, places, at = owners[order], places[order], at[order]
+    cuts = np.flatnonzero((np.diff(owners) != 0) | (np.diff(at) > LONGEST_GAP)) + 1
+    borders = np.concatenate([[0], cuts, [len(at)]])
+    found = []
+    for low, high in zip(borders[:-1], borders[1:]):
+        if high - low < least:
+            continue
+        chain = low + np.array(longest_rise(places[low:high].tolist()))
+        here, there = at[chain], places[chain]
+        equal = GRAM + int(np.minimum(np.minimum(np.diff(there), np.diff(here)), GRAM).sum())
+        start, end = int(here[0]), int(here[-1]) + GRAM
+        if equal >= LEAST_WORDS and 2 * equal >= end - start:
+            found.append((int(owners[low]), equal, start, end, int(there[0]), int(there[-1]) + GRAM))
+    return found
+
+
+def another_license(part: str, template: str) -> bool:
+    """Whether a name or condition stands much more often in one of two like texts, as Affero does in AGPL and GPL."""
+    here, there = (Counter(w for w in TELLING.findall(t.lower()) if not w[0].isdigit()) for t in (part, template))
+    return any(abs(here[w] - there[w]) > max(1, max(here[w], there[w]) // 2) for w in here | there)
+
+
 def license_matches(
-    documents: DataFrame, templates: dict[str, str] = TEMPLATES, key: str = "doc_id", text: str = "text"
+    documents: DataFrame,
+    templates: dict[str, str] = TEMPLATES,
+    key: str = "doc_id",
+    text: str = "text",
+    texts: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Every place in ``documents`` that holds at least LEAST_COVERAGE of a template's words.
-
-    One row for each place: the document's key, license (the template's name),
-    coverage, and span_start and span_end, positions in the text's characters.
-    A place that names another license or version than the template isn't one of
-    its places. Where two templates of the list start alike, both may be
-    reported. A missing or empty text has none.
+    """Every place in ``documents`` that states a license or holds a part of a license's text.
+
+    One row for each place: the document's key, license (the name of the
+    statement or text), coverage (the share of its words found there), and
+    span_start and span_end, positions in the document's characters. Statements
+    count from LEAST_COVERAGE, whole texts (by default license_texts()) from
+    LEAST_WORDS words. Of templates that fit the same place, the one with most
+    words there is reported. A place that names another license or version than
+    the template isn't one of its places. A missing or empty text has none.
     """
-    index = PassageIndex(templates.values())
+    texts = license_texts() if texts is None else texts
+    index, whole = PassageIndex(templates.values()), PassageIndex(texts.values())
     index.choose(winnow)
-    shared = documents.sparkSession.sparkContext.broadcast((index, list(templates), [telling(t) for t in templates.values()]))
+    told = [telling(t) for t in templates.values()]
+    shared = documents.sparkSession.sparkContext.broadcast((index, list(templates), told, whole, list(texts.items())))
 
     @F.pandas_udf("array<struct<license string, coverage double, span_start long, span_end long>>")
     def scanned(batch: pd.Series) -> pd.Series:
-        index, names, told = shared.value
+        index, names, told, whole, texts = shared.value
         out = []
         for content in batch:
             numbers, written = index.read(content)
-            places, spans = set(), []
-            for passage, start in index.candidates(numbers):
+            candidates, parts = index.candidates(numbers), text_parts(whole, whole.read(content)[0])
+            spans = [m.span() for m in re.finditer(r"\S+", content)] if candidates or parts else []
+            between = lambda first, end: (spans[written[first]][0], spans[written[end - 1]][1])
+            places = set()
+            for passage, start in candidates:
                 words = index.passages[passage]
                 _, equal, first, end = align(words, numbers, start - BAND, start + BAND)
                 if equal >= LEAST_COVERAGE * len(words):
-                    spans = spans or [m.span() for m in re.finditer(r"\S+", content)]
                     # A last word that differs, such as the version, lies just behind the equal ones.
-                    last = min(end + len(words) - equal, len(written)) - 1 if numbers[end - 1] != words[-1] else end - 1
-                    if telling(content[spans[written[first]][0] : spans[written[last]][1]]) == told[passage]:
-                        places.add((passage, first, end, equal / len(words)))
-            out.append(
-                [
-                    {"license": names[p], "coverage": share, "span_start": spans[written[first]][0], "span_end": spans[written[end - 1]][1]}
-                    for p, first, end, share in sorted(places)
-                ]
-            )
+                    last = min(end + len(words) - equal, len(written)) if numbers[end - 1] != words[-1] else end
+                    if telling(content[slice(*between(first, last))]) == told[passage]:
+                        places.add((equal, equal / len(words), first, end, names[passage]))
+            for passage, equal, first, end, low, high in parts:
+                name, template = texts[passage]
+                length = len(whole.passages[passage])
+                words = [w for w in template.split() if re.search(r"[^\W_]", w)]
+                if not another_license(content[slice(*between(first, end))], " ".join(words[low:high])):
+                    places.add((equal, equal / length, first, end, name))
+            kept = []
+            for place in sorted(places, key=lambda p: (-p[0], -p[1], p[2:])):
+                if all(place[3] <= k[2] or k[3] <= place[2] for k in kept):
+                    kept.append(place)
+            rows = []
+            for _, share, first, end, name in sorted(kept, key=lambda p: p[2]):
+                low, high = between(first, end)
+                rows.append({"license": name, "coverage": share, "span_start": low, "span_end": high})
+            out.append(rows)
         return pd.Series(out, dtype=object)
 
     found = documents.select(F.col(key), scanned(F.col(text)).alias("__found"))
@@ -101,5 +185,5 @@ def license_matches(
 
 
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
-    """License statements in all documents: doc_id, license, coverage, span_start and span_end."""
+    """License statements and texts in all documents: doc_id, license, coverage, span_start and span_end."""
     return license_matches(spark.read.parquet(f"{folder}/documents.parquet"))

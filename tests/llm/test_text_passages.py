@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import simhash
 from ledgerlens.llm.decontaminate import leaks
-from ledgerlens.llm.licenses import TEMPLATES, license_matches
+from ledgerlens.llm.licenses import TEMPLATES, license_matches, license_texts
 from ledgerlens.llm.passages import align
 from ledgerlens.llm.shards import jump_hash, shard_of, with_slots
 
@@ -131,6 +131,22 @@ def test_statements_of_other_versions_and_licenses_are_not_mixed_up(spark):
     assert not found & set(wrong.items()) and (5, "Apache-2.0") in found
 
 
+def test_whole_license_texts_are_found_with_their_coverage(spark):
+    texts = license_texts()
+    names = sorted(texts)
+    rows = [(i, f"Some words first. {texts[n]} More words.") for i, n in enumerate(names)]
+    mit = texts["MIT text"]
+    rows.append((100, mit[mit.index("The above copyright") :]))
+    rows.append((101, texts["GPL-3.0 text"].replace("GNU General", "GNU Affero General")))  # made up, much like the AGPL
+    found = {}
+    for r in license_matches(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        found.setdefault(r.doc_id, []).append((r.license, r.coverage))
+    for i, name in enumerate(names):
+        assert [n for n, _ in found[i]] == [name] and found[i][0][1] > 0.99, (name, found[i])
+    assert found[100][0][0] == "MIT text" and 0.5 < found[100][0][1] < 0.8
+    assert "GPL-3.0 text" not in {n for n, _ in found.get(101, [])}
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     keys = np.arange(-5000, 5000)
     now, grown = jump_hash(keys, 40), jump_hash(keys, 41)
