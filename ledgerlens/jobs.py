@@ -8,312 +8,107 @@ session's table and checkpoint folders and return the published table.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import analytics, approximate, audits, cleaning, families, models, publish, reports
+from ledgerlens.plans import analytics, approximate, audits, cleaning, families, models, publish, reports, sales
 from ledgerlens.sources.tables import LedgerTables
 
 
-def _tables(spark: SparkSession, folder: str) -> LedgerTables:
-    return LedgerTables.open(spark, folder)
-
-
-# ---------------------------------------------------------------- reports
-
-
-def product_commission_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_commission_summary(_tables(spark, folder))
-
-
-def barcode_commission_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.barcode_commission_summary(_tables(spark, folder))
-
-
-def product_daily_means(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_daily_means(_tables(spark, folder))
-
-
-def product_daily_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_daily_rates(_tables(spark, folder))
-
-
-def barcode_daily_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.barcode_daily_rates(_tables(spark, folder))
-
-
-def product_attribute_block(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_attribute_block(_tables(spark, folder))
-
-
-def products_missing_for_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.products_missing_for_report(_tables(spark, folder))
-
+def _job(plan: Callable[[LedgerTables], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """``plan`` with its defaults, over the exports in a folder."""
 
-def barcode_attribute_block(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.barcode_attribute_block(_tables(spark, folder))
+    @wraps(plan, assigned=("__module__", "__name__", "__doc__"), updated=())
+    def job(spark: SparkSession, folder: str) -> DataFrame:
+        return plan(LedgerTables.open(spark, folder))
 
+    return job
 
-def barcode_first_ledger_row(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.barcode_first_ledger_row(_tables(spark, folder))
-
-
-def cards_first_per_listing(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.cards_first_per_listing(_tables(spark, folder))
-
-
-def product_commission_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.product_commission_report(_tables(spark, folder))
-
-
-def barcode_commission_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.barcode_commission_report(_tables(spark, folder))
 
+# ---------------------------------------------------------------- reports
+product_commission_summary = _job(reports.product_commission_summary)
+barcode_commission_summary = _job(reports.barcode_commission_summary)
+product_daily_means = _job(reports.product_daily_means)
+product_daily_rates = _job(reports.product_daily_rates)
+barcode_daily_rates = _job(reports.barcode_daily_rates)
+product_attribute_block = _job(reports.product_attribute_block)
+products_missing_for_report = _job(reports.products_missing_for_report)
+barcode_attribute_block = _job(reports.barcode_attribute_block)
+barcode_first_ledger_row = _job(reports.barcode_first_ledger_row)
+cards_first_per_listing = _job(reports.cards_first_per_listing)
+product_commission_report = _job(reports.product_commission_report)
+barcode_commission_report = _job(reports.barcode_commission_report)
 
 # ---------------------------------------------------------------- loading and parsing
-
-
-def load_ledger_text(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.load_ledger_text(_tables(spark, folder))
-
-
-def load_catalogue_tables(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.load_catalogue_tables(_tables(spark, folder))
-
-
-def parse_decimal_comma(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.parse_decimal_comma(_tables(spark, folder))
-
-
-def parse_operation_day(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.parse_operation_day(_tables(spark, folder))
-
-
-def ledger_max_date(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.ledger_max_date(_tables(spark, folder))
-
-
-def window_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.window_calendar(_tables(spark, folder))
-
-
-def trailing_window_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.trailing_window_rows(_tables(spark, folder))
-
-
-def row_commission_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.row_commission_metrics(_tables(spark, folder))
-
-
-def first_photo_url(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.first_photo_url_per_card(_tables(spark, folder))
-
-
-def card_photo_link_audit(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.card_photo_link_audit(_tables(spark, folder))
-
-
-def ledger_with_product(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.ledger_with_product(_tables(spark, folder))
-
-
-def ledger_star_join(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.ledger_star_join(_tables(spark, folder))
-
+load_ledger_text = _job(cleaning.load_ledger_text)
+load_catalogue_tables = _job(cleaning.load_catalogue_tables)
+parse_decimal_comma = _job(cleaning.parse_decimal_comma)
+parse_operation_day = _job(cleaning.parse_operation_day)
+ledger_max_date = _job(cleaning.ledger_max_date)
+window_calendar = _job(cleaning.window_calendar)
+trailing_window_rows = _job(cleaning.trailing_window_rows)
+row_commission_metrics = _job(cleaning.row_commission_metrics)
+first_photo_url = _job(cleaning.first_photo_url_per_card)
+card_photo_link_audit = _job(cleaning.card_photo_link_audit)
+ledger_with_product = _job(cleaning.ledger_with_product)
+ledger_star_join = _job(cleaning.ledger_star_join)
 
 # ---------------------------------------------------------------- analytics
-
-
-def category_commission_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.category_commission_summary(_tables(spark, folder))
-
-
-def seller_article_commission(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.seller_article_commission(_tables(spark, folder))
-
-
-def monthly_commission_by_product(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.monthly_commission_by_product(_tables(spark, folder))
-
-
-def barcode_commission_history(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.barcode_commission_history(_tables(spark, folder))
-
-
-def weekly_commission_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.weekly_commission_trend(_tables(spark, folder))
-
-
-def daily_ledger_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.daily_ledger_totals(_tables(spark, folder))
-
-
-def commission_by_report(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.commission_by_report(_tables(spark, folder))
-
-
-def rolling_7day_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.rolling_7day_rates(_tables(spark, folder))
-
-
-def commission_anomaly_days(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.commission_anomaly_days(_tables(spark, folder))
-
-
-def logistics_cost_share_by_product(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.logistics_cost_share_by_product(_tables(spark, folder))
-
-
-def return_rate_by_product(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.return_rate_by_product(_tables(spark, folder))
-
-
-def product_margin_after_commission(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.product_margin_after_commission(_tables(spark, folder))
-
-
-def product_rate_change(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.product_rate_change(_tables(spark, folder))
-
-
-def window_restatement(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.window_restatement(_tables(spark, folder))
-
-
-def top_products_by_commission(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.top_products_by_commission(_tables(spark, folder))
-
-
-def report_as_of_date(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.report_as_of_date(_tables(spark, folder))
-
-
-def deduplicated_product_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.deduplicated_product_summary(_tables(spark, folder))
-
-
-def unmapped_barcodes(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.unmapped_barcodes(_tables(spark, folder))
-
-
-def barcode_product_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.barcode_product_reconciliation(_tables(spark, folder))
-
+category_commission_summary = _job(analytics.category_commission_summary)
+seller_article_commission = _job(analytics.seller_article_commission)
+monthly_commission_by_product = _job(analytics.monthly_commission_by_product)
+barcode_commission_history = _job(analytics.barcode_commission_history)
+weekly_commission_trend = _job(analytics.weekly_commission_trend)
+daily_ledger_totals = _job(analytics.daily_ledger_totals)
+commission_by_report = _job(analytics.commission_by_report)
+rolling_7day_rates = _job(analytics.rolling_7day_rates)
+commission_anomaly_days = _job(analytics.commission_anomaly_days)
+logistics_cost_share_by_product = _job(analytics.logistics_cost_share_by_product)
+return_rate_by_product = _job(analytics.return_rate_by_product)
+product_margin_after_commission = _job(analytics.product_margin_after_commission)
+sales_gap_periods = _job(sales.sales_gap_periods)
+product_abc_classes = _job(sales.product_abc_classes)
+product_rate_change = _job(analytics.product_rate_change)
+window_restatement = _job(analytics.window_restatement)
+top_products_by_commission = _job(analytics.top_products_by_commission)
+report_as_of_date = _job(analytics.report_as_of_date)
+deduplicated_product_summary = _job(analytics.deduplicated_product_summary)
+unmapped_barcodes = _job(analytics.unmapped_barcodes)
+barcode_product_reconciliation = _job(analytics.barcode_product_reconciliation)
 
 # ---------------------------------------------------------------- audits
-
-
-def operation_type_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.operation_type_counts(_tables(spark, folder))
-
-
-def listings_without_card(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.listings_without_card(_tables(spark, folder))
-
-
-def duplicate_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.duplicate_dimension_keys(_tables(spark, folder))
-
-
-def article_name_drift(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.article_name_drift(_tables(spark, folder))
-
-
-def redelivered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.redelivered_lines(_tables(spark, folder))
-
-
-def late_lines_report(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.late_lines_report(_tables(spark, folder))
-
-
-def negative_rate_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.negative_rate_lines(_tables(spark, folder))
-
-
-def zero_retail_sales(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.zero_retail_sales(_tables(spark, folder))
-
-
-def rate_outlier_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.rate_outlier_lines(_tables(spark, folder))
-
-
-def commission_rate_histogram(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.commission_rate_histogram(_tables(spark, folder))
-
-
-def discount_band_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return audits.discount_band_summary(_tables(spark, folder))
-
+operation_type_counts = _job(audits.operation_type_counts)
+listings_without_card = _job(audits.listings_without_card)
+duplicate_dimension_keys = _job(audits.duplicate_dimension_keys)
+article_name_drift = _job(audits.article_name_drift)
+redelivered_lines = _job(audits.redelivered_lines)
+late_lines_report = _job(audits.late_lines_report)
+negative_rate_lines = _job(audits.negative_rate_lines)
+zero_retail_sales = _job(audits.zero_retail_sales)
+rate_outlier_lines = _job(audits.rate_outlier_lines)
+commission_rate_histogram = _job(audits.commission_rate_histogram)
+discount_band_summary = _job(audits.discount_band_summary)
 
 # ---------------------------------------------------------------- approximate statistics
-
-
-def approx_distinct_barcodes_per_day(spark: SparkSession, folder: str) -> DataFrame:
-    return approximate.approx_distinct_barcodes_per_day(_tables(spark, folder))
-
-
-def approx_rate_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return approximate.approx_rate_quantiles_by_category(_tables(spark, folder))
-
-
-def approx_window_commission_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    return approximate.approx_window_commission_percentiles(_tables(spark, folder))
-
-
-def heavy_hitter_barcodes(spark: SparkSession, folder: str) -> DataFrame:
-    return approximate.heavy_hitter_barcodes(_tables(spark, folder))
-
-
-def sampled_commission_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    return approximate.sampled_commission_estimate(_tables(spark, folder))
-
+approx_distinct_barcodes_per_day = _job(approximate.approx_distinct_barcodes_per_day)
+approx_rate_quantiles_by_category = _job(approximate.approx_rate_quantiles_by_category)
+approx_window_commission_percentiles = _job(approximate.approx_window_commission_percentiles)
+heavy_hitter_barcodes = _job(approximate.heavy_hitter_barcodes)
+sampled_commission_estimate = _job(approximate.sampled_commission_estimate)
 
 # ---------------------------------------------------------------- models and families
-
-
-def payout_rate_model_by_category(spark: SparkSession, folder: str) -> DataFrame:
-    return models.payout_rate_model_by_category(_tables(spark, folder))
-
-
-def commission_rate_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    return models.commission_rate_forecast(_tables(spark, folder))
-
-
-def product_rate_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    return models.product_rate_clusters(_tables(spark, folder))
-
-
-def return_likelihood_model(spark: SparkSession, folder: str) -> DataFrame:
-    return models.return_likelihood_model(_tables(spark, folder))
-
-
-def product_family_components(spark: SparkSession, folder: str) -> DataFrame:
-    return families.product_family_components(_tables(spark, folder))
-
-
-def family_commission_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return families.family_commission_summary(_tables(spark, folder))
-
+payout_rate_model_by_category = _job(models.payout_rate_model_by_category)
+commission_rate_forecast = _job(models.commission_rate_forecast)
+product_rate_clusters = _job(models.product_rate_clusters)
+return_likelihood_model = _job(models.return_likelihood_model)
+product_family_components = _job(families.product_family_components)
+family_commission_summary = _job(families.family_commission_summary)
 
 # ---------------------------------------------------------------- publishing
-
-
-def clean_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return publish.clean_ledger_table(_tables(spark, folder))
-
-
-def ledger_validation_report(spark: SparkSession, folder: str) -> DataFrame:
-    return publish.validated_ledger_report(_tables(spark, folder))
-
-
-def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return publish.stage_counts(_tables(spark, folder))
-
-
-def write_report_folder(spark: SparkSession, folder: str) -> DataFrame:
-    return publish.write_report_folder(_tables(spark, folder))
-
-
-def run_commission_reports(spark: SparkSession, folder: str) -> DataFrame:
-    return publish.run_commission_reports(_tables(spark, folder))
+clean_ledger = _job(publish.clean_ledger_table)
+ledger_validation_report = _job(publish.validated_ledger_report)
+stage_counts = _job(publish.stage_counts)
+write_report_folder = _job(publish.write_report_folder)
+run_commission_reports = _job(publish.run_commission_reports)
