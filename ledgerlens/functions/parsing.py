@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 # exponent. Anything else ('nan', 'inf', '1 234.56', '12%', '1d', hex) is junk.
 PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
-# The operation date: YYYY-MM-DD, optionally followed by a time
-# ('YYYY-MM-DD HH:MM:SS') or by 'T', a time and a zone offset. The day is
+# The operation date: YYYY-MM-DD, whatever time or offset follows. The day is
 # always the one written; an offset never shifts it.
-DAY_TEXT = (
-    r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}(:?[0-9]{2})?)?)?\z"
-)
+DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9])"
+# The layouts that the marketplace documents: the date alone, with a time
+# ('YYYY-MM-DD HH:MM:SS'), or with 'T', a time and a zone offset.
+TIME = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+DOCUMENTED_DAY_TEXT = DAY_TEXT + rf"( {TIME}|T{TIME}(Z|[+-][0-9]{{2}}:?[0-9]{{2}}))?\z"
 
 
 def _sql_literal(text: str) -> str:
@@ -50,10 +50,10 @@ def _day_text(c: str) -> str:
     return f"nullif(trim({_name(c)}), '')"
 
 
-def _day_valid_sql(c: str) -> str:
+def _day_valid_sql(c: str, layout: str = DAY_TEXT) -> str:
     t = _day_text(c)
     return (
-        f"coalesce({t} RLIKE {_sql_literal(DAY_TEXT)} "
+        f"coalesce({t} RLIKE {_sql_literal(layout)} "
         f"AND try_cast(substr({t}, 1, 10) AS DATE) IS NOT NULL, false)"
     )
 
@@ -79,20 +79,21 @@ def day_text(c: str) -> Column:
 
 
 def day_is_valid(c: str) -> Column:
-    """True for a non-blank cell that holds a real calendar date in a known layout."""
+    """True for a non-blank cell that starts with a real calendar date."""
     return F.expr(_day_valid_sql(c))
 
 
-def parse_day(c: str) -> Column:
+def parse_day(c: str, documented: bool = False) -> Column:
     """Parse the operation date to DATE, keeping the day as written.
 
-    NULL or blank gives NULL. Any other text that is not a real date in one of
-    the known layouts stops the job with an error naming the bad value.
+    NULL or blank gives NULL. Any other text that doesn't start with a real
+    date stops the job with an error naming the bad value. With ``documented``,
+    so does any text after the date other than a time in a documented layout.
     """
     t = _day_text(c)
     return F.expr(
         f"CASE WHEN {t} IS NULL THEN CAST(NULL AS DATE) "
-        f"WHEN {_day_valid_sql(c)} THEN CAST(substr({t}, 1, 10) AS DATE) "
+        f"WHEN {_day_valid_sql(c, DOCUMENTED_DAY_TEXT if documented else DAY_TEXT)} THEN CAST(substr({t}, 1, 10) AS DATE) "
         f"ELSE CAST(raise_error(concat('malformed date in {c}: ''', {t}, '''')) AS DATE) END"
     )
 
@@ -109,6 +110,11 @@ def utc_day(c: str) -> Column:
 
 
 def iso_day_text(c: str, layout: str) -> Column:
-    """Dates written in ``layout`` (such as ``dd.MM.yyyy``) as ``YYYY-MM-DD`` text; any other text as it is."""
+    """Dates written in ``layout`` (such as ``dd.MM.yyyy``) as ``YYYY-MM-DD`` text.
+
+    Blank cells stay as they are. Any other text gets a mark before it, so that
+    it never reads as a date of another layout.
+    """
     day = f"CAST(try_to_timestamp(trim({_name(c)}), {_sql_literal(layout)}) AS DATE)"
-    return F.expr(f"coalesce(CAST({day} AS STRING), {_name(c)})")
+    other = f"concat({_sql_literal(f'not {layout}: ')}, {_name(c)})"
+    return F.expr(f"CASE WHEN {_day_text(c)} IS NULL THEN {_name(c)} ELSE coalesce(CAST({day} AS STRING), {other}) END")

@@ -109,6 +109,7 @@ family_commission_summary = _job(families.family_commission_summary)
 # ---------------------------------------------------------------- publishing
 clean_ledger = _job(publish.clean_ledger_table)
 ledger_validation_report = _job(publish.validated_ledger_report)
+report_column_labels = _job(publish.report_column_labels)
 stage_counts = _job(publish.stage_counts)
 write_report_folder = _job(publish.write_report_folder)
 run_commission_reports = _job(publish.run_commission_reports)

@@ -81,13 +81,14 @@ class ReportWindow:
     def text_prefilter(self, rr_dt: str = "rr_dt") -> Column:
         """A filter on the raw date text, implied by :meth:`contains`, that Parquet can use.
 
-        A valid date text starts with ``YYYY-MM-DD``, so it lies in the window
-        only if it sorts between the first day and the day after the last one;
-        text with leading blanks sorts before ``'0'`` and is kept for parsing.
+        It leaves out texts that sort like dates of this century outside the
+        window. Other texts are kept for parsing, so that a date in another
+        layout, such as ``21.03.2024``, is still reported.
         """
         c = F.col(rr_dt)
         after = (self.end + dt.timedelta(days=1)).isoformat()
-        return ((c >= F.lit(self.start.isoformat())) & (c < F.lit(after))) | (c < F.lit("0"))
+        inside = (c >= F.lit(self.start.isoformat())) & (c < F.lit(after))
+        return inside | (c < F.lit("2000-")) | (c > F.lit("2099-12-32"))
 
 
 def latest_day(ops: DataFrame) -> dt.date:

@@ -177,7 +177,7 @@ def day_labels(window: ReportWindow) -> list[str]:
 
 
 def summary_with_day_matrix(
-    partials: DataFrame, key: str, window: ReportWindow, weight: Column | None = None
+    partials: DataFrame, key: str, window: ReportWindow, weight: Column | None = None, keep: tuple[str, ...] = ()
 ) -> DataFrame:
     """Summary metrics and the wide day matrix per key, from partials keyed by ``key`` and day.
 
@@ -185,6 +185,7 @@ def summary_with_day_matrix(
     partial, for repeated lookup keys); one aggregation per key then sums the
     summary and gathers the key's day measures, at most one entry per window
     day, from which the 90 day columns are read. Days without values are 0.
+    ``keep`` names partial sums that follow as they are.
     """
     daily = rollup(partials, [key, "op_day"], weight=weight)
     rk = F.when(F.col("rk_n") > 0, F.col("rk_sum") / F.col("rk_n"))
@@ -203,8 +204,8 @@ def summary_with_day_matrix(
         f"coalesce(element_at(days, {i}).{m}, 0.0D) AS `{label}_{m}`"
         for i, label in enumerate(window.labels) for m in MEASURES
     ]
-    summary = per_key.select(key, *summary_columns(), "days")
-    return summary.selectExpr(f"`{key}`", *[f"`{c}`" for c in SUMMARY_COLUMNS], *cells)
+    summary = per_key.select(key, *summary_columns(), *keep, "days")
+    return summary.selectExpr(f"`{key}`", *[f"`{c}`" for c in SUMMARY_COLUMNS], *cells, *keep)
 
 
 # ---------------------------------------------------------------- attributes
@@ -371,6 +372,20 @@ def cards_first_per_listing(tables: LedgerTables) -> DataFrame:
 # ---------------------------------------------------------------- full reports
 
 
+def product_figures(tables: LedgerTables, window: ReportWindow, types: OperationTypes = DEFAULT_TYPES) -> DataFrame:
+    """The product report's figures per ``qr``, with n_rows, the lines behind them; NULL stands for unmapped barcodes."""
+    p = barcode_day_partials(tables, window, types)
+    m = match_rows(tables.barcode_match).select("barcode", "qr")
+    return summary_with_day_matrix(p.join(m, "barcode", "left"), "qr", window, keep=("n_rows",))
+
+
+def product_report_of(tables: LedgerTables, figures: DataFrame, window: ReportWindow) -> DataFrame:
+    """The product report from its figures: catalogue attributes joined, columns and rows in order."""
+    attrs = product_attribute_block(tables, window, keys=figures.where("qr IS NOT NULL"))
+    present = [c for c in PRODUCT_ATTRIBUTES if c in attrs.columns]
+    return attrs.select("qr", *present, "product_image", *SUMMARY_COLUMNS, *day_labels(window)).orderBy("qr")
+
+
 def product_commission_report(
     tables: LedgerTables, window: ReportWindow | None = None, days: int = 30,
     types: OperationTypes = DEFAULT_TYPES,
@@ -382,11 +397,7 @@ def product_commission_report(
     w = _window(tables, window, days)
     p = barcode_day_partials(tables, w, types)
     m = match_rows(tables.barcode_match).select("barcode", "qr")
-    wide = summary_with_day_matrix(p.join(m, "barcode"), "qr", w)
-    attrs = product_attribute_block(tables, w, keys=wide)
-    present = [c for c in PRODUCT_ATTRIBUTES if c in attrs.columns]
-    return attrs.select("qr", *present, "product_image", *SUMMARY_COLUMNS, *day_labels(w)) \
-        .orderBy("qr")
+    return product_report_of(tables, summary_with_day_matrix(p.join(m, "barcode"), "qr", w), w)
 
 
 def barcode_commission_report(

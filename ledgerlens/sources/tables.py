@@ -74,6 +74,16 @@ SCHEMAS = {
 #: Columns that an export may leave out; jobs that need them stop.
 OPTIONAL = {"products": ("create_date", "se", "product_type", "product", "link_photo")}
 
+#: Spreadsheet exports as CSV: a header row, and cells that may hold quotes, line breaks and outer spaces.
+CSV_READING = {
+    "header": "true",
+    "multiLine": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "enforceSchema": "false",
+}
+
 
 class MissingColumnsError(ValueError):
     """A source lacks columns its declared schema requires."""
@@ -113,16 +123,7 @@ def read_declared(
     if fmt == "parquet":
         return _conform(spark.read.options(**(options or {})).parquet(path), schema, path, optional)
     if fmt == "csv":
-        opts = {
-            "header": "true",
-            "multiLine": "true",
-            "escape": '"',
-            "ignoreLeadingWhiteSpace": "false",
-            "ignoreTrailingWhiteSpace": "false",
-            "enforceSchema": "false",
-        }
-        opts.update(options or {})
-        raw = spark.read.options(**opts).csv(path)
+        raw = spark.read.options(**CSV_READING | (options or {})).csv(path)
         if "row_id" not in raw.columns:
             raw = _with_source_order(raw)
         return _conform(raw, schema, path, optional)
@@ -153,8 +154,8 @@ class LedgerTables:
 
     ``folder`` holds ``operations``, ``barcode_match``, ``products`` and
     ``cards`` as ``<name>.parquet`` (or ``<name>.csv`` with ``fmt='csv'``).
-    ``date_format`` names a layout of operation dates, such as ``dd.MM.yyyy``,
-    that is read beside ``YYYY-MM-DD``.
+    ``date_format`` names the layout of operation dates, such as ``dd.MM.yyyy``,
+    if it isn't ``YYYY-MM-DD``.
     """
 
     spark: SparkSession

@@ -47,7 +47,7 @@ def test_missing_column_stops_the_read_unless_it_is_optional(spark):
 
 def test_other_date_layout_is_read_where_it_is_named(spark):
     folder = _folder()
-    lines = [ledger_line(1, "b1", "02.03.2024"), ledger_line(2, "b1", "2024-03-01"), ledger_line(3, "b1", "")]
+    lines = [ledger_line(1, "b1", "02.03.2024"), ledger_line(2, "b1", "01.03.2024"), ledger_line(3, "b1", "")]
     build_tables(spark, lines).operations.write.parquet(f"{folder}/operations.parquet")
     window = report_window(LedgerTables.open(spark, str(folder), date_format="dd.MM.yyyy").operations)
     assert window.end == dt.date(2024, 3, 2)
