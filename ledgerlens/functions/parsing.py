@@ -18,11 +18,12 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # The operation date: YYYY-MM-DD, whatever time or offset follows. The day is
 # always the one written; an offset never shifts it.
-DAY_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}(?![0-9])"
+DAY_ALONE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
+DAY_TEXT = DAY_ALONE + r"([ TZ+-].*)?\z"
 # The layouts that the marketplace documents: the date alone, with a time
 # ('YYYY-MM-DD HH:MM:SS'), or with 'T', a time and a zone offset.
 TIME = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-DOCUMENTED_DAY_TEXT = DAY_TEXT + rf"( {TIME}|T{TIME}(Z|[+-][0-9]{{2}}:?[0-9]{{2}}))?\z"
+DOCUMENTED_DAY_TEXT = DAY_ALONE + rf"( {TIME}|T{TIME}(Z|[+-][0-9]{{2}}:?[0-9]{{2}}))?\z"
 
 
 def _sql_literal(text: str) -> str:

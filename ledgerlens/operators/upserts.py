@@ -124,6 +124,9 @@ def keep_latest(order: list[str], keys: list[str]) -> Callable[[DataFrame], Data
     return combine
 
 
-def read_upserted(spark: SparkSession, target: str) -> DataFrame | None:
-    """The upserted table without its bucket column (None if nothing was written yet)."""
-    return None if _settled_layout(spark, target) is None else spark.read.parquet(target).drop(BUCKET)
+def read_upserted(spark: SparkSession, target: str, keep_place: bool = False) -> DataFrame | None:
+    """The upserted table (None if nothing was written yet); its partition column is left out unless ``keep_place``."""
+    if _settled_layout(spark, target) is None:
+        return None
+    table = spark.read.parquet(target)
+    return table if keep_place else table.drop(BUCKET)

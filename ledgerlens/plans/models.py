@@ -8,6 +8,8 @@ on the distributed DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,41 +58,91 @@ def payout_rate_model_by_category(
     )
 
 
+#: Days after which a day counts half as much in a forecast.
+HALF_LIVES = (7, 21, 63)
+#: Weekly pattern and level are told apart as if each weekday had so many more average lines.
+STEADY_LINES = 20
+FORECAST_METHODS = ["mean", "trend", *[f"{kind} {h}" for h in HALF_LIVES for kind in ("level", "weekly")]]
+#: For ledgers too short to compare methods on.
+DEFAULT_METHOD = "level 21"
+
+
+def _daily_rates(tables: LedgerTables, types: OperationTypes) -> DataFrame:
+    """Mean rate ``rk`` of each product and day with sales or returns, and ``n``, the lines behind it."""
+    f = with_row_metrics(counted_rows(tables.operations, types), types).where(types.is_sale_or_return("supplier_oper_name"))
+    p = f.groupBy("barcode", "op_day").agg(F.sum("rk").alias("rk_sum"), F.count("rk").alias("n"))
+    m = match_rows(tables.barcode_match).select("barcode", "qr")
+    daily = p.where("n > 0").join(m, "barcode").groupBy("qr", "op_day").agg(F.sum("rk_sum").alias("rk_sum"), F.sum("n").alias("n"))
+    return daily.select("qr", "op_day", (F.col("rk_sum") / F.col("n")).alias("rk"), "n")
+
+
+def _forecasts(daily: DataFrame, origins: list[dt.date], horizon: int) -> DataFrame:
+    """What each method forecasts for each product from each origin, knowing the days up to it only."""
+    seen = daily.withColumn("origin", F.explode(F.array(*[F.lit(o) for o in origins]))).where("op_day <= origin")
+    t = F.datediff("op_day", "origin").cast("double")
+    sums = {"days": F.lit(1), "r": F.col("rk"), "t": t, "tt": t * t, "tr": t * F.col("rk")}
+    for h in HALF_LIVES:
+        weight = F.col("n") * F.pow(F.lit(2.0), t / h)
+        sums |= {f"w{h}": weight, f"wr{h}": weight * F.col("rk")}
+    by_weekday = seen.groupBy("qr", "origin", F.weekday("op_day").alias("weekday")).agg(
+        *[F.sum(c).alias(name) for name, c in sums.items()], F.min("rk").alias("least"), F.max("rk").alias("most")
+    )
+    smoothed = [f"{kind}{h}" for h in HALF_LIVES for kind in ("w", "wr")]
+    # At most seven entries for each product and origin.
+    week = F.map_from_entries(F.collect_list(F.struct("weekday", F.struct(*smoothed).alias("sums"))))
+    fit = by_weekday.groupBy("qr", "origin").agg(
+        *[F.sum(c).alias(c) for c in sums], F.min("least").alias("least"), F.max("most").alias("most"), week.alias("week")
+    )
+    c = F.col
+    spread = c("days") * c("tt") - c("t") * c("t")
+    slope = F.when(spread > 0, (c("days") * c("tr") - c("t") * c("r")) / spread).otherwise(0.0)
+    ahead = fit.withColumn("slope", slope).withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    ahead = ahead.withColumn("day", F.date_add("origin", c("h"))).withColumn("same", F.element_at("week", F.weekday("day")))
+    rates = [c("r") / c("days"), (c("r") - c("slope") * c("t")) / c("days") + c("slope") * c("h")]
+    for h in HALF_LIVES:
+        level = c(f"wr{h}") / c(f"w{h}")
+        off = (c(f"same.wr{h}") - level * c(f"same.w{h}")) / (c(f"same.w{h}") + STEADY_LINES)
+        rates += [level, level + F.coalesce(off, F.lit(0.0))]
+    room = (c("most") - c("least")) / 2
+    plausible = F.transform(F.array(*rates), lambda x: F.least(F.greatest(x, c("least") - room), c("most") + room))
+    return ahead.select("qr", "origin", "day", plausible.alias("rates"), "slope", c("days").cast("long").alias("n_days"))
+
+
 def commission_rate_forecast(
-    tables: LedgerTables, horizon: int = 7, types: OperationTypes = DEFAULT_TYPES,
+    tables: LedgerTables, horizon: int = 7, held_out_weeks: int = 4, types: OperationTypes = DEFAULT_TYPES,
 ) -> DataFrame:
     """Forecast each product's daily mean real commission rate for the next ``horizon`` days.
 
-    Per product, a least-squares trend of its daily mean rate on the day
-    number, fitted over its whole history, is extended past the latest ledger
-    day. A product with a single active day gets a flat
-    forecast at that day's mean. Daily means come from partials per barcode
-    and day joined to the barcode map, like the reports.
+    Several methods are tried on the last ``held_out_weeks`` weeks, each
+    forecast from the days before it, and the one with the least mean error over
+    all products is used: the plain mean of all days, a straight trend, or a
+    level in which older days count less and less, alone or with the product's
+    own weekly pattern. No forecast lies further outside the rates that the
+    product has had than half their range.
+
+    Beside the forecast: trend_per_day (0 unless the trend is used), n_days
+    (days with sales or returns), the method, its mean error on the held-out
+    weeks and that of the plain mean, both NULL if the ledger is too short.
     """
     end = latest_day(tables.operations)
-    f = with_row_metrics(counted_rows(tables.operations, types), types).where(
-        types.is_sale_or_return("supplier_oper_name")
+    daily = _daily_rates(tables, types)
+    origins = [end - dt.timedelta(weeks=i) for i in range(held_out_weeks + 1)]
+    all_forecasts = _forecasts(daily, origins, horizon)
+    actual = daily.select("qr", F.col("op_day").alias("day"), "rk")
+    tried = all_forecasts.where(F.col("origin") < F.lit(end)).select("qr", "day", F.posexplode("rates").alias("method", "rate"))
+    errors = tried.join(actual, ["qr", "day"]).groupBy("method").agg(F.avg(F.abs(F.col("rate") - F.col("rk"))).alias("error"))
+    best = errors.agg(
+        F.min_by("method", F.struct("error", "method")).alias("best"), F.min("error").alias("held_out_error"),
+        F.max(F.when(F.col("method") == 0, F.col("error"))).alias("plain_mean_error"),
     )
-    p = f.groupBy("barcode", "op_day").agg(F.sum("rk").alias("rk_sum"), F.count("rk").alias("rk_n"))
-    m = match_rows(tables.barcode_match).select("barcode", "qr")
-    daily = p.join(m, "barcode").groupBy("qr", "op_day").agg(
-        (F.sum("rk_sum") / F.sum("rk_n")).alias("rk")
-    ).where(F.col("rk").isNotNull())
-    t = F.datediff(F.col("op_day"), F.lit(end)).cast("double")
-    fit = daily.groupBy("qr").agg(
-        F.count(F.lit(1)).alias("n_days"),
-        F.covar_pop(t, "rk").alias("c"), F.var_pop(t).alias("v"),
-        F.avg(t).alias("mt"), F.avg("rk").alias("mr"),
-    )
-    slope = F.when(F.col("v") > 0, F.col("c") / F.col("v")).otherwise(F.lit(0.0))
-    fit = fit.select("qr", "n_days", slope.alias("slope"), (F.col("mr") - slope * F.col("mt")).alias("level"))
-    ahead = fit.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
+    number = F.coalesce("best", F.lit(FORECAST_METHODS.index(DEFAULT_METHOD))) + 1
+    method = F.element_at(F.array(*map(F.lit, FORECAST_METHODS)), number)
+    chosen = best.select(number.alias("best"), method.alias("method"), "held_out_error", "plain_mean_error")
+    ahead = all_forecasts.where(F.col("origin") == F.lit(end)).crossJoin(F.broadcast(chosen))
     return ahead.select(
-        "qr",
-        F.date_add(F.lit(end), F.col("h")).alias("day"),
-        (F.col("level") + F.col("slope") * F.col("h")).alias("rk_forecast"),
-        F.col("slope").alias("trend_per_day"),
-        "n_days",
+        "qr", "day", F.element_at("rates", F.col("best")).alias("rk_forecast"),
+        F.when(F.col("method") == "trend", F.col("slope")).otherwise(0.0).alias("trend_per_day"),
+        "n_days", "method", "held_out_error", "plain_mean_error",
     )
 
 

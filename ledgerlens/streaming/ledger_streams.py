@@ -29,7 +29,7 @@ from ledgerlens.functions.text import blank_if_null, is_blank
 from ledgerlens.operators.ledger import ReportWindow, with_row_metrics
 from ledgerlens.operators.lookups import match_rows
 from ledgerlens.operators.metrics import rollup, summary_metrics
-from ledgerlens.operators.upserts import read_table_or_none, read_upserted, upsert
+from ledgerlens.operators.upserts import BUCKET, read_table_or_none, read_upserted, upsert
 from ledgerlens.session import checkpoint_root, tables_root
 from ledgerlens.sources.sinks import write_table
 from ledgerlens.sources.tables import OPERATIONS_SCHEMA, text_columns
@@ -121,14 +121,13 @@ def first_arrival_updates(stream: DataFrame) -> DataFrame:
     """Per line id: its first arrival (least ``loaded_at``, then ``row_id``) and when it was first seen.
 
     A streaming aggregation keyed by ``rrd_id``, so the state store keeps one
-    row per line id, partitioned like the shuffle. ``current_timestamp()`` is
+    narrow row per line id, partitioned like the shuffle. ``current_timestamp()`` is
     the micro-batch's own time (restored when a batch is replayed), so a line
     first seen in this batch has ``seen_first == seen_last``.
     """
-    rest = [c for c in stream.columns if c not in ("rrd_id", "loaded_at", "row_id")]
-    seen = stream.withColumn("seen_at", F.current_timestamp())
+    seen = stream.select("rrd_id", "loaded_at", "row_id", F.current_timestamp().alias("seen_at"))
     return seen.groupBy("rrd_id").agg(
-        F.min(F.struct("loaded_at", "row_id", *rest)).alias("first"),
+        F.min(F.struct("loaded_at", "row_id")).alias("first"),
         F.min("seen_at").alias("seen_first"),
         F.max("seen_at").alias("seen_last"),
     )
@@ -138,20 +137,40 @@ def _new_first_rows(batch: DataFrame) -> DataFrame:
     return batch.where(F.col("seen_first") == F.col("seen_last")).select("rrd_id", "first.*")
 
 
+def _whole_lines(spark: SparkSession, source: str, firsts: DataFrame) -> DataFrame:
+    """The lines of ``source`` that ``firsts`` names by rrd_id, loaded_at and row_id, each once.
+
+    Lines arrive in load order, so the span of load times keeps the read to
+    about the files of one batch.
+    """
+    span = firsts.agg(F.min(F.unix_micros("loaded_at")).alias("first"), F.max(F.unix_micros("loaded_at")).alias("last")).first()
+    lines = spark.read.schema(ARRIVAL_SCHEMA).parquet(source).select(*LEDGER_COLUMNS)
+    lines = lines.where(F.col("loaded_at").between(*[F.timestamp_micros(F.lit(at).cast("long")) for at in span]))
+    return lines.join(firsts, ["rrd_id", "loaded_at", "row_id"], "left_semi").dropDuplicates(["rrd_id"])
+
+
 def run_line_dedup(
     spark: SparkSession, source: str, target: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Keep the first arrival of every marketplace line; drop copies arriving at any later time.
 
     The state per line id survives restarts in the checkpoint, so a copy that
-    arrives months later finds its line already seen. Each micro-batch appends
-    only the lines it saw first.
+    arrives months later finds its line already seen. It holds the id, load time
+    and row only; each micro-batch reads the lines that it saw first from the
+    source again and appends them.
     """
     target, checkpoint = _locations(spark, "ledger_first_arrivals", target, checkpoint)
     updates = first_arrival_updates(ledger_stream(spark, source))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        firsts = _new_first_rows(batch).persist()
+        try:
+            _write_batch(_whole_lines(spark, source, firsts), target, batch_id)
+        finally:
+            firsts.unpersist()
+
     q = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda b, i: _write_batch(_new_first_rows(b), target, i))
-         .trigger(availableNow=True).start())
+         .foreachBatch(append).trigger(availableNow=True).start())
     _drain(q)
     return _read_batches(spark, target, OPERATIONS_SCHEMA).select(*LEDGER_COLUMNS)
 
@@ -270,10 +289,12 @@ def run_product_summary(
 
     def publish(batch: DataFrame, _batch_id: int) -> None:
         upsert(spark, partials_path, batch, ["barcode", "op_day"], OPERATION_MONTH)
-        partials = read_upserted(spark, partials_path)
-        end = partials.agg(F.max("op_day")).first()[0]
-        w = ReportWindow(end, days)
-        window = partials.where(w.contains("op_day") & (F.col("n_rows") > 0))
+        # Only the months of the window are read.
+        months = read_upserted(spark, partials_path, keep_place=True)
+        latest = months.agg(F.max(BUCKET)).first()[0]
+        w = ReportWindow(months.where(F.col(BUCKET) == latest).agg(F.max("op_day")).first()[0], days)
+        inside = F.col(BUCKET) >= w.start.year * 100 + w.start.month
+        window = months.where(inside & w.contains("op_day") & (F.col("n_rows") > 0)).drop(BUCKET)
         summary = summary_metrics(rollup(window.join(mapping, "barcode"), ["qr"]), ["qr"])
         write_table(summary, summary_path)
 

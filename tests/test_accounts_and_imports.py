@@ -122,7 +122,7 @@ def test_labels_stand_at_the_positions_of_both_reports(spark):
 @pytest.mark.parametrize(
     "text, documented",
     [("2024-03-01", True), ("2024-03-01 09:05:00", True), ("2024-03-01T23:30:00+03:00", True), ("2024-03-01 9:05:00", False),
-     ("2024-03-01 10:00", False), ("2024-03-01T10:00:00", False), ("2024-03-01 25:00:00", False), ("2024-03-01, late", False)],
+     ("2024-03-01 10:00", False), ("2024-03-01T10:00:00", False), ("2024-03-01 25:00:00", False), ("2024-03-01+03:00", False)],
 )
 def test_text_after_a_date(spark, text, documented):
     cell = spark.createDataFrame([(text,)], "t string")
@@ -134,7 +134,7 @@ def test_text_after_a_date(spark, text, documented):
             cell.select(parse_day("t", documented=True)).collect()
 
 
-@pytest.mark.parametrize("text", ["21.03.2024", "01.03.2024", "March", "2024-03-011"])
+@pytest.mark.parametrize("text", ["21.03.2024", "01.03.2024", "March", "2024-03-011", "2024-03-01, late"])
 def test_a_given_window_does_not_hide_malformed_dates(spark, text):
     tables = build_tables(spark, [ledger_line(1, "b", text)])
     with pytest.raises(Exception, match="malformed date"):

@@ -51,6 +51,35 @@ def test_forecast_continues_an_exact_linear_trend(spark):
     assert len(rows) == 14
 
 
+def _weekly_ledger(spark, last: int):
+    # Made-up ledger of days 0 to last: dearer weekends, and a lower level from day 60 on.
+    lines, rates = [], {}
+    for i in range(last + 1):
+        day = dt.date(2024, 1, 1) + dt.timedelta(days=i)
+        for p in range(3):
+            rates[f"P{p}", day] = rate = 20.0 + p + 8 * (day.weekday() >= 5) - 6 * (i >= 60) + (i * 7 + p) % 3
+            lines += [ledger_line(len(lines) + k, f"b{p}", str(day), payout=100.0 - rate) for k in range(4)]
+    return build_tables(spark, lines, [(p, f"b{p}", f"P{p}", "") for p in range(3)]), rates
+
+
+def test_forecast_beats_the_plain_mean_on_weeks_it_has_not_seen(spark):
+    _, rates = _weekly_ledger(spark, 126)
+    for last in (112, 119):
+        known, so_far = _weekly_ledger(spark, last)
+        rows = models.commission_rate_forecast(known).collect()
+        plain = {p: sum(r for (q, _), r in so_far.items() if q == p) / (last + 1) for p in ("P0", "P1", "P2")}
+        error = sum(abs(r.rk_forecast - rates[r.qr, r.day]) for r in rows) / len(rows)
+        plain_error = sum(abs(plain[r.qr] - rates[r.qr, r.day]) for r in rows) / len(rows)
+        assert len(rows) == 21 and error < plain_error / 2
+        assert {r.method.split()[0] for r in rows} == {"weekly"} and rows[0].held_out_error < rows[0].plain_mean_error
+
+
+def test_two_days_do_not_make_a_trend(spark):
+    lines = [ledger_line(i, "b", _day(1 - i), payout=100.0 - rate) for i, rate in enumerate((10.0, 40.0))]
+    rows = models.commission_rate_forecast(build_tables(spark, lines, [(1, "b", "q", "")])).collect()
+    assert len(rows) == 7 and all(10 <= r.rk_forecast <= 40 for r in rows)
+
+
 def test_clusters_separate_products_treated_differently(spark):
     # Made-up ledger: five products with low commission, low discount and no
     # returns, five with high commission, deep discount and half returned.
