@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm import simhash
 from ledgerlens.llm.decontaminate import leaks
-from ledgerlens.llm.licenses import TEMPLATES, license_matches, license_texts
-from ledgerlens.llm.passages import align
+from ledgerlens.llm.licenses import TEMPLATES, TEXT_WINDOW, license_matches, license_texts, text_parts, winnow
+from ledgerlens.llm.passages import PassageIndex, align
 from ledgerlens.llm.shards import jump_hash, shard_of, with_slots
 
 
@@ -147,6 +147,43 @@ def test_whole_license_texts_are_found_with_their_coverage(spark):
     assert "GPL-3.0 text" not in {n for n, _ in found.get(101, [])}
 
 
+@pytest.mark.parametrize("name", ["MIT text", "ISC text", "BSD-3-Clause text", "Apache-2.0 notice", "GPL-2.0 text"])
+def test_every_copy_of_a_license_text_is_found(spark, name):
+    text = license_texts()[name].strip()
+    rows, expected = [], {}
+    for doc, between in enumerate(["\n", " Library two, by someone else.\n\n", " ".join(["", *words(random.Random(1), 70), ""])]):
+        for copies in (2, 3):
+            content, spans = "Third-party notices.\n", []
+            for _ in range(copies):
+                spans.append((len(content), len(content) + len(text)))
+                content += text + between
+            rows.append((10 * doc + copies, content))
+            expected[10 * doc + copies] = spans
+    found = {}
+    for r in license_matches(spark.createDataFrame(rows, "doc_id long, text string")).collect():
+        assert r.license == name and r.coverage > 0.99
+        found.setdefault(r.doc_id, []).append((r.span_start, r.span_end))
+    near = lambda a, b: all(abs(x - y) < 12 for p, q in zip(a, b, strict=True) for x, y in zip(p, q))  # signs at the ends don't count
+    assert found.keys() == expected.keys() and all(near(sorted(found[d]), spans) for d, spans in expected.items())
+
+
+def test_parts_of_texts_equal_an_alignment_everywhere():
+    draw = random.Random(8)
+    texts = [words(draw, 120) for _ in range(4)]
+    index = PassageIndex(map(" ".join, texts))
+    index.choose(lambda keys: winnow(keys, TEXT_WINDOW))
+    content, expected = words(draw, 40), []
+    for number in (0, 1, 1, 3, 0):
+        kept = [*texts[number][:50], *texts[number][50 + 15 * (number == 1) :]]  # text 1 lacks a passage
+        copy = ["changed" if i % 17 == 9 else w for i, w in enumerate(kept)]
+        copy[70:70] = ["more"] * (number == 3) * 8
+        full = align(index.passages[number], index.read(" ".join(copy))[0], -120, len(copy))
+        expected.append((number, full[1], len(content) + full[2], len(content) + full[3]))
+        content += copy + words(draw, 9)
+    parts = text_parts(index, index.read(" ".join(content))[0])
+    assert sorted(p[:4] for p in parts) == sorted(expected)
+
+
 def test_one_more_shard_takes_rows_only_into_itself(spark):
     keys = np.arange(-5000, 5000)
     now, grown = jump_hash(keys, 40), jump_hash(keys, 41)
