@@ -13,6 +13,7 @@ document's logit. Only those numbers are shipped to the executors.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,12 +37,11 @@ class ToxicityParameters:
     """How much is learned from, and how.
 
     training_rows bounds the labelled documents that training reads, half of
-    them toxic if there are enough; training_words bounds the words drawn from
-    the whole of each. Scoring has no such bounds.
+    them toxic if there are enough. Each counts with its whole text, and scoring
+    has no such bound.
     """
 
     training_rows: int = 6_000
-    training_words: int = 250
     buckets: int = 1 << 18
     dimensions: int = 4
     shortest: int = 3
@@ -61,6 +61,11 @@ def words_of(text: str | None, p: ToxicityParameters) -> list[str]:
     return [w[i : i + LONGEST_WORD] for w in words for i in range(0, max(len(w) - shared, 1), LONGEST_WORD - shared)]
 
 
+def word_counts(text: str | None, p: ToxicityParameters) -> dict[str, int]:
+    """How often each word stands in a text, in the order of the words."""
+    return dict(sorted(Counter(words_of(text, p)).items()))
+
+
 def subword_buckets(words: list[str], p: ToxicityParameters) -> tuple[np.ndarray, np.ndarray]:
     """Hashed n-grams of ``<word>`` and of the word itself: (buckets, how many for each word)."""
     marked = [f"<{w}>" for w in words]
@@ -128,9 +133,9 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    texts: list[str], toxic: list[int], p: ToxicityParameters = ToxicityParameters(), toxic_share: float | None = None
+    texts: list[dict[str, int]], toxic: list[int], p: ToxicityParameters = ToxicityParameters(), toxic_share: float | None = None
 ) -> ToxicityModel:
-    """Fit n-gram vectors and softmax weights together by Adam on the labelled texts.
+    """Fit n-gram vectors and softmax weights together by Adam on the labelled texts, given as word counts.
 
     toxic_share is the share of toxic rows where scores will be used, if the
     given texts hold more or fewer of them; the bias is moved accordingly.
@@ -144,13 +149,12 @@ def train_toxicity(
     if len(y) == 0 or y.min() == y.max():
         return ToxicityModel(np.zeros(p.buckets), prior, p)
     number: dict[str, int] = {}
-    documents = []
+    documents, shares = [], []
     rng = np.random.default_rng(p.seed)
-    for text in texts:
-        words = words_of(text, p)
-        if len(words) > p.training_words:
-            words = [words[i] for i in rng.choice(len(words), p.training_words, replace=False)]
-        documents.append(np.fromiter((number.setdefault(w, len(number)) for w in words), np.int64, len(words)))
+    for counts in texts:
+        documents.append(np.fromiter((number.setdefault(w, len(number)) for w in counts), np.int64, len(counts)))
+        times = np.fromiter(counts.values(), np.float32, len(counts))
+        shares.append(times / max(times.sum(), 1))
     buckets, counts = subword_buckets(list(number), p)
     first = np.cumsum(counts) - counts
     vectors = rng.normal(0, 0.1, (p.buckets, p.dimensions)).astype(np.float32)
@@ -175,7 +179,7 @@ def train_toxicity(
                 continue
             # Share of each distinct word of the batch in each document.
             mix = np.zeros((len(rows), len(words)), np.float32)
-            np.add.at(mix, (np.repeat(np.arange(len(rows)), sizes), inverse), 1 / np.repeat(np.maximum(sizes, 1), sizes))
+            mix[np.repeat(np.arange(len(rows)), sizes), inverse] = np.concatenate([shares[i] for i in rows])
             n = counts[words]
             starts = np.cumsum(n) - n
             grams = buckets[np.repeat(first[words] - starts, n) + np.arange(n.sum())]
@@ -204,26 +208,21 @@ def train_toxicity(
 def fit_toxicity(documents: DataFrame, labels: DataFrame, p: ToxicityParameters = ToxicityParameters()) -> ToxicityModel:
     """Learn from ``documents`` (doc_id, text) joined to ``labels`` (doc_id, toxic 0 or 1).
 
-    Reads about p.training_rows labelled rows, half of each label, and of each
-    at most p.training_words words, drawn on the executors from its whole text.
+    Reads about p.training_rows labelled rows, half of each label. The words of
+    each whole text are counted on the executors.
     """
     labels = labels.select("doc_id", "toxic").where(F.col("toxic").isin(0, 1))
     share = labels.agg(F.avg("toxic")).first()[0]
     sample = bounded_sample(labels, "doc_id", "toxic", p.training_rows // 2)
 
-    @F.pandas_udf("string")
-    def drawn(batch: pd.Series) -> pd.Series:
-        rng = np.random.default_rng(p.seed)
-        found = (words_of(t, p) for t in batch)
-        return pd.Series(
-            " ".join(w if len(w) <= p.training_words else rng.choice(w, p.training_words, replace=False)) for w in found
-        )
+    @F.udf("map<string,int>", useArrow=True)
+    def counted(text):
+        return word_counts(text, p)
 
     # At most about p.training_rows ids, so the texts needn't be shuffled.
-    rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    rows = rows.select("doc_id", "toxic", drawn("text").alias("words"))
-    rows = sorted(rows.collect(), key=lambda r: (r.doc_id, r.toxic, r.words))
-    return train_toxicity([r.words for r in rows], [r.toxic for r in rows], p, share)
+    rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", counted("text").alias("words"))
+    rows = sorted(((r.doc_id, r.toxic, sorted(r.words.items())) for r in rows.collect()))
+    return train_toxicity([dict(words) for _, _, words in rows], [toxic for _, toxic, _ in rows], p, share)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

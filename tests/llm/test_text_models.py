@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerlens.llm.language import document_languages, fit_languages
 from ledgerlens.llm.quality import document_quality, text_statistics
-from ledgerlens.llm.toxicity import ToxicityParameters, train_toxicity, words_of
+from ledgerlens.llm.toxicity import ToxicityParameters, fit_toxicity, train_toxicity, word_counts, words_of
 from ledgerlens.llm.url_filter import judge_addresses
 
 
@@ -48,7 +48,8 @@ def test_quality_follows_the_labels(spark, sf_medium):
 def test_a_misspelt_insult_still_counts():
     # Made-up sentences for the test.
     polite, rude = "what a lovely day it is for a walk", "you are a worthless person and should go"
-    model = train_toxicity([polite, rude] * 40, [0, 1] * 40, ToxicityParameters(steps=60))
+    p = ToxicityParameters(steps=60)
+    model = train_toxicity([word_counts(t, p) for t in (polite, rude)] * 40, [0, 1] * 40, p)
     lovely, misspelt, empty = model.score(["a lovely walk", "worthlesss persons", None])
     assert misspelt > 0.5 > lovely and 0 <= empty <= 1
     assert train_toxicity([], []).score(["any"])[0] == 0.5
@@ -57,7 +58,8 @@ def test_a_misspelt_insult_still_counts():
 def test_every_part_of_a_text_without_spaces_counts():
     # Invented texts; the second kind stands for insults.
     polite, rude = "what a lovely garden walk today", "you worthless rotten stupid person"
-    model = train_toxicity([polite, rude] * 40, [0, 1] * 40, ToxicityParameters(steps=60))
+    p = ToxicityParameters(steps=60)
+    model = train_toxicity([word_counts(t, p) for t in (polite, rude)] * 40, [0, 1] * 40, p)
     kind, insult = polite.replace(" ", ""), rude.replace(" ", "")
     clean, late, latest = model.score([kind * 6, kind * 3 + insult * 3, kind * 2 + insult * 4])
     assert clean < late < latest
@@ -66,6 +68,18 @@ def test_every_part_of_a_text_without_spaces_counts():
     assert len(grams) == 26 and parts[0] == "ab" and parts[-1].endswith("xyz") and max(map(len, parts)) <= 40
 
 
+def test_scores_depend_on_whole_texts_and_not_on_partitions(spark):
+    # Made-up texts; the insults stand at the end of long texts only.
+    calm = " ".join(f"quiet{i} calm day" for i in range(400))
+    rows = [(i, f"{calm} {'walk' if i % 2 else 'worthless rotten'} end{i}", i % 2) for i in range(60)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    labels = documents.select("doc_id", (1 - F.col("toxic")).alias("toxic"))
+    models = [fit_toxicity(documents.repartition(n), labels, ToxicityParameters(steps=80)) for n in (1, 7)]
+    texts = ["a quiet walk", "worthless", rows[0][1], rows[1][1], None]
+    one, seven = (m.score(texts) for m in models)
+    assert (one == seven).all() and one[1] > one[0] and one[2] > 0.5 > one[3]
+
+
 def test_rules_decide_first_and_trees_the_rest(spark):
     urls = ["http://A.net/x", "https://example.net/en/1?q=a/b", "http://www.example.com/de/", "http://b.org/fr/x#y", "http://net", "b.org/fr/", None]
     urls += [f"http://h{i}.net/page/{i}" for i in range(30)] + [f"http://h{i}.org/fr/{i}" for i in range(30)]
