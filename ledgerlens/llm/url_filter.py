@@ -1,8 +1,10 @@
-"""Which pages to block by their address: a few explicit rules, and trees that learn from what these decide.
+"""Which pages to block by their address: a few explicit rules, and trees for all other addresses.
 
 A rule names a host and the start of a path. Addresses that no rule fits are
-judged by gradient-boosted trees on traits of their spelling, trained on those
-that a rule has labelled.
+judged by gradient-boosted trees on traits of their spelling. The trees learn
+from addresses that are labelled by the words in their hosts. As the words
+themselves are no trait, the trees also find hosts that are spelt like these but
+whose words nobody has listed.
 """
 
 from __future__ import annotations
@@ -20,12 +22,16 @@ from ledgerlens.session import checkpoint_root
 
 #: (verdict, host, start of the path)
 RULES = (("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"), ("allow", "org", "/fr/"))
+#: Words by which the host of an unwanted page is known; addresses with one of them are labelled so for training.
+UNWANTED_WORDS = tuple(
+    "adult ads bet bets betting casino dating gambling loan loans pharmacy pills poker porn sex slots spam track tracker tracking viagra xxx".split()
+)
 #: Labelled addresses of each verdict that training reads, about.
 TRAINING_ROWS = 2_500
 TREES, DEPTH = 20, 4
 #: Rows of a made-up, average suffix that are added to each suffix's own.
 SUFFIX_WEIGHT = 5
-FEATURES = ("length", "host_length", "depth", "labels", "digits", "entropy", "parameters", "fragment", "suffix_blocked")
+FEATURES = ("length", "host_length", "depth", "labels", "hyphens", "digits", "entropy", "parameters", "fragment", "suffix_blocked")
 
 
 def host_of(url: Column) -> Column:
@@ -67,6 +73,7 @@ def with_lexical_traits(pages: DataFrame) -> DataFrame:
             "host_length": F.length("host"),
             "depth": F.size(F.filter(F.split("path", "/"), lambda part: part != "")),
             "labels": F.size(F.split("host", r"\.")),
+            "hyphens": F.length(F.regexp_replace("host", "[^-]", "")),
             "digits": F.length(F.regexp_replace(url, "[^0-9]", "")) / F.greatest(size, F.lit(1)),
             "entropy": _entropy(url),
             "parameters": F.size(F.filter(F.split(F.regexp_extract(url, r"\?([^#]*)", 1), "&"), lambda part: part != "")),
@@ -76,36 +83,44 @@ def with_lexical_traits(pages: DataFrame) -> DataFrame:
     )
 
 
-def judge_addresses(pages: DataFrame, rules=RULES, key: str = "page_id", url: str = "url") -> DataFrame:
+def has_unwanted_word(host: Column, words: tuple[str, ...] = UNWANTED_WORDS) -> Column:
+    """Whether one of the words stands in a host, between dots, hyphens or digits."""
+    return F.arrays_overlap(F.split(host, "[^a-z]+"), F.array(*map(F.lit, words)))
+
+
+def judge_addresses(
+    pages: DataFrame, rules=RULES, key: str = "page_id", url: str = "url", words: tuple[str, ...] = UNWANTED_WORDS
+) -> DataFrame:
     """A verdict on every address: by the longest rule that fits, else by the trees.
 
     One row for each row of ``pages``: its key, host, path, rule (null if the
     trees decide), verdict (block or allow) and score, the trees' probability
     that it should be blocked. Missing addresses have an empty host and path.
-    Where the rules label addresses of one verdict only, there is nothing to
-    learn: the others are allowed, with score 0.
+    Where all hosts have one of ``words``, or none has, there is nothing to learn:
+    addresses without a rule are allowed, with score 0.
     """
     checkpoint_root(pages.sparkSession)
     found = pages.select(F.col(key).alias("key"), F.col(url).alias("url"))
     found = found.withColumns({"host": host_of(F.col("url")), "path": path_of(F.col("url"))})
     found = with_lexical_traits(found.withColumn("ruled", fitting_rule(F.col("host"), F.col("path"), rules)))
-    labelled = found.where("ruled is not null").withColumn("blocked", (F.col("ruled.verdict") == "block").cast("double"))
+    labelled = found.where("host != ''").withColumn("blocked", has_unwanted_word(F.col("host"), words).cast("double"))
     sample = bounded_sample(labelled, "url", "blocked", TRAINING_ROWS).repartition(4).checkpoint()
     result = [F.col("key").alias(key), "host", "path", F.col("ruled.rule").alias("rule")]
     usual = sample.agg(F.avg("blocked"), F.count_distinct("blocked")).first()
     if usual[1] != 2:
         return found.select(*result, F.coalesce("ruled.verdict", F.lit("allow")).alias("verdict"), F.lit(0.0).alias("score"))
     # One row for each suffix of the sample, so at most as many as training reads.
-    suffixes = sample.groupBy("suffix").agg(
-        ((F.sum("blocked") + SUFFIX_WEIGHT * usual[0]) / (F.count("*") + SUFFIX_WEIGHT)).alias("suffix_blocked")
-    )
+    suffixes = sample.groupBy("suffix").agg(F.sum("blocked").alias("n_blocked"), F.count("*").alias("n"))
 
-    def assembled(rows: DataFrame) -> DataFrame:
-        known = rows.join(F.broadcast(suffixes), "suffix", "left").fillna({"suffix_blocked": usual[0]})
-        return VectorAssembler(inputCols=[*FEATURES], outputCol="features").transform(known)
+    def assembled(rows: DataFrame, own_label: Column, own: int) -> DataFrame:
+        # The share of a suffix that is blocked; in training, the address itself doesn't count.
+        known = rows.join(F.broadcast(suffixes), "suffix", "left").fillna(0, ["n_blocked", "n"])
+        share = (F.col("n_blocked") - own_label + SUFFIX_WEIGHT * usual[0]) / (F.col("n") - own + SUFFIX_WEIGHT)
+        return VectorAssembler(inputCols=[*FEATURES], outputCol="features").transform(known.withColumn("suffix_blocked", share))
 
-    trees = GBTClassifier(labelCol="blocked", maxIter=TREES, maxDepth=DEPTH, stepSize=0.2, seed=5).fit(assembled(sample))
-    scored = trees.transform(assembled(found)).withColumn("score", vector_to_array("probability")[1])
+    trees = GBTClassifier(labelCol="blocked", maxIter=TREES, maxDepth=DEPTH, stepSize=0.2, seed=5)
+    trees = trees.fit(assembled(sample, F.col("blocked"), 1))
+    scored = trees.transform(assembled(found, F.lit(0), 0)).withColumn("score", vector_to_array("probability")[1])
     learnt = F.when(F.col("score") >= 0.5, "block").otherwise("allow")
     return scored.select(*result, F.coalesce("ruled.verdict", learnt).alias("verdict"), "score")
 
