@@ -4,6 +4,10 @@ Each stage takes the documents that the one before it kept and returns those it
 keeps, with all their columns; the last one adds their encoding. Stages are
 written as Parquet in the shared checkpoint folder and read again, so a lost
 executor repeats a part of one stage at most.
+
+Rows are judged one by one: documents without an id, or that share one, are
+treated like any other. A missing text counts as an empty one, which the quality
+rules reject.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.decontaminate import leaks
+from ledgerlens.llm.decontaminate import without_leaks
 from ledgerlens.llm.language import UNDETERMINED, fit_languages
 from ledgerlens.llm.pieces import PieceCodec, with_pieces
 from ledgerlens.llm.quality import fit_quality
@@ -33,15 +37,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """One row of each near-duplicate group: that with the smallest id, one without an id only if no other has one.
+
+    Rows are told apart by their places in the files that ``docs`` is read from,
+    and only those of the rows to remove are joined.
+    """
+    placed = docs.select("*", F.col("_metadata.file_name").alias("__file"), F.col("_metadata.row_index").alias("__row"))
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "__file", "__row")
+    groups = near_duplicate_groups(placed.select(order.alias("__order"), "text"), "__order")
+    others = groups.where(F.col("__order") != F.col("component_id")).select("__order.__file", "__order.__row")
+    return placed.join(others, ["__file", "__row"], "left_anti").select(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item, copied or edited."""
-    found = leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id"), "doc_id", "left_anti")
+    return without_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.passages import MATCH, WORD_BITS, PassageIndex, align
@@ -98,6 +98,45 @@ class PairIndex:
             yield item, first, end
 
 
+class LeakFinder:
+    """Finds a block of items in texts, and remembers alignments that it has made."""
+
+    def __init__(self, block: list[tuple]):
+        self.keys, self.index = [k for k, _ in block], PassageIndex(t for _, t in block)
+        self.pairs = PairIndex(self.index.passages)
+        self._known: dict[tuple[int, bytes], tuple[int, int]] = {}
+
+    def __getstate__(self) -> dict:
+        return self.__dict__ | {"_known": {}}
+
+    def find(self, text: str | None) -> Iterator[tuple[int, float, int]]:
+        """Items that a text holds: (number in the block, score, equal words)."""
+        numbers, _ = self.index.read(text)
+        best: dict[int, tuple[int, int]] = {}
+        for passage, first, end in self.pairs.regions(numbers):
+            words, around = self.index.passages[passage], numbers[first:end]
+            at = passage, around.tobytes()
+            if at not in self._known:
+                if len(self._known) > CACHED_ALIGNMENTS:
+                    self._known.clear()
+                self._known[at] = align(words, around, -len(words), len(around))[:2]
+            best[passage] = max(best.get(passage, (0, 0)), self._known[at])
+        for passage, (score, equal) in best.items():
+            share = score / (MATCH * len(self.index.passages[passage]))
+            if share >= LEAST_SCORE and equal >= LEAST_WORDS:
+                yield passage, share, equal
+
+    def leaking(self, text: Column) -> Column:
+        """Whether each text holds an item."""
+        shared = SparkSession.active().sparkContext.broadcast(self)
+
+        @F.pandas_udf("boolean")
+        def judged(batch: pd.Series) -> pd.Series:
+            return pd.Series([next(shared.value.find(t), None) is not None for t in batch], dtype=bool)
+
+        return judged(text)
+
+
 def leaks(
     documents: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text"
 ) -> DataFrame:
@@ -113,35 +152,29 @@ def leaks(
     schema = f"`{key}` {kinds[key]}, `{item_key}` {kinds[item_key]}, score double, n_words long"
     found = spark.createDataFrame([], schema)
     for block in item_blocks(items, item_key, item_text):
-        index = PassageIndex(t for _, t in block)
-        shared = spark.sparkContext.broadcast((index, PairIndex(index.passages), [k for k, _ in block]))
+        shared = spark.sparkContext.broadcast(LeakFinder(block))
 
         def aligned(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            index, pairs, keys = shared.value
-            known: dict[tuple[int, bytes], tuple[int, int]] = {}
+            finder = shared.value
             for batch in batches:
-                rows = []
-                for doc, content in zip(batch[key], batch[text]):
-                    numbers, _ = index.read(content)
-                    best: dict[int, tuple[int, int]] = {}
-                    for passage, first, end in pairs.regions(numbers):
-                        words, around = index.passages[passage], numbers[first:end]
-                        at = passage, around.tobytes()
-                        if at not in known:
-                            if len(known) > CACHED_ALIGNMENTS:
-                                known.clear()
-                            known[at] = align(words, around, -len(words), len(around))[:2]
-                        best[passage] = max(best.get(passage, (0, 0)), known[at])
-                    for passage, (score, equal) in best.items():
-                        share = score / (MATCH * len(index.passages[passage]))
-                        if share >= LEAST_SCORE and equal >= LEAST_WORDS:
-                            rows.append((doc, keys[passage], share, equal))
+                rows = [
+                    (doc, finder.keys[item], share, equal)
+                    for doc, content in zip(batch[key], batch[text])
+                    for item, share, equal in finder.find(content)
+                ]
                 yield pd.DataFrame(rows, columns=[key, item_key, "score", "n_words"])
 
         found = found.union(documents.select(key, text).mapInPandas(aligned, schema))
     return found
 
 
+def without_leaks(documents: DataFrame, items: DataFrame, text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
+    """The documents that hold no item, judged row by row, so that ids don't matter and no text is shuffled."""
+    for block in item_blocks(items, item_key, item_text):
+        documents = documents.where(~LeakFinder(block).leaking(F.col(text)))
+    return documents
+
+
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in the documents: doc_id, item_id, score and n_words."""
     return leaks(spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/benchmark.parquet"))

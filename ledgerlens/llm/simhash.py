@@ -113,13 +113,17 @@ def close_links(prints: DataFrame, radius: int = RADIUS) -> DataFrame:
     tiles_of = keyed.groupBy("key").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
     dealt = keyed.join(tiles_of, "key").withColumn("tile", F.pmod(F.xxhash64("print"), "tiles"))
     tiles = dealt.groupBy("key", "tile").agg(F.collect_list("print").alias("prints"))
-    visits = tiles.select(
+    # A tile visits each tile of the nearby keys by name, so that the pairs of a common key are spread over tasks.
+    keys = tiles_of.select("key", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)).alias("tile"))
+    visits = keys.select(
         F.explode(F.lit(_nearby(parts, radius)).cast("array<long>")).alias("step"),
-        (F.col("key") + F.col("step")).alias("key"),
-        F.col("tile").alias("from_tile"),
-        F.col("prints").alias("visiting"),
+        (F.col("key") - F.col("step")).alias("from_key"), "key", "tile",
     )
-    meetings = tiles.join(visits, "key").where("step != 0 or from_tile <= tile").select("prints", "visiting")
+    visits = visits.join(tiles_of.select(F.col("key").alias("from_key"), F.col("tiles").alias("from_tiles")), "from_key")
+    visits = visits.withColumn("from_tile", F.explode(F.sequence(F.lit(0).cast("long"), F.col("from_tiles") - 1)))
+    visitors = tiles.select(F.col("key").alias("from_key"), F.col("tile").alias("from_tile"), F.col("prints").alias("visiting"))
+    meetings = visits.where("step != 0 or from_tile <= tile").join(visitors, ["from_key", "from_tile"]).join(tiles, ["key", "tile"])
+    meetings = meetings.select("prints", "visiting")
 
     def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

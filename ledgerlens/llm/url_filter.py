@@ -29,6 +29,8 @@ UNWANTED_WORDS = tuple(
 #: Labelled addresses of each verdict that training reads, about.
 TRAINING_ROWS = 2_500
 TREES, DEPTH = 20, 4
+#: Addresses that a leaf has at least, so that the trees don't learn single hosts.
+LEAF_ROWS = 30
 #: Rows of a made-up, average suffix that are added to each suffix's own.
 SUFFIX_WEIGHT = 5
 FEATURES = ("length", "host_length", "depth", "labels", "hyphens", "digits", "entropy", "parameters", "fragment", "suffix_blocked")
@@ -109,18 +111,21 @@ def judge_addresses(
     usual = sample.agg(F.avg("blocked"), F.count_distinct("blocked")).first()
     if usual[1] != 2:
         return found.select(*result, F.coalesce("ruled.verdict", F.lit("allow")).alias("verdict"), F.lit(0.0).alias("score"))
-    # One row for each suffix of the sample, so at most as many as training reads.
-    suffixes = sample.groupBy("suffix").agg(F.sum("blocked").alias("n_blocked"), F.count("*").alias("n"))
-
-    def assembled(rows: DataFrame, own_label: Column, own: int) -> DataFrame:
-        # The share of a suffix that is blocked; in training, the address itself doesn't count.
-        known = rows.join(F.broadcast(suffixes), "suffix", "left").fillna(0, ["n_blocked", "n"])
-        share = (F.col("n_blocked") - own_label + SUFFIX_WEIGHT * usual[0]) / (F.col("n") - own + SUFFIX_WEIGHT)
-        return VectorAssembler(inputCols=[*FEATURES], outputCol="features").transform(known.withColumn("suffix_blocked", share))
-
-    trees = GBTClassifier(labelCol="blocked", maxIter=TREES, maxDepth=DEPTH, stepSize=0.2, seed=5)
-    trees = trees.fit(assembled(sample, F.col("blocked"), 1))
-    scored = trees.transform(assembled(found, F.lit(0), 0)).withColumn("score", vector_to_array("probability")[1])
+    sample = sample.withColumn("half", F.pmod(F.xxhash64("url"), F.lit(2)))
+
+    def suffix_shares(rows: DataFrame, *keys: str) -> DataFrame:
+        # At most as many rows as training reads.
+        share = (F.sum("blocked") + SUFFIX_WEIGHT * usual[0]) / (F.count("*") + SUFFIX_WEIGHT)
+        return F.broadcast(rows.groupBy("suffix", *keys).agg(share.alias("suffix_blocked")))
+
+    def assembled(rows: DataFrame) -> DataFrame:
+        return VectorAssembler(inputCols=[*FEATURES], outputCol="features").transform(rows.fillna({"suffix_blocked": usual[0]}))
+
+    # In training, the share of a row's suffix comes from the other half, so that it doesn't tell the row's own label.
+    other_half = suffix_shares(sample.withColumn("half", 1 - F.col("half")), "half")
+    trees = GBTClassifier(labelCol="blocked", maxIter=TREES, maxDepth=DEPTH, minInstancesPerNode=LEAF_ROWS, stepSize=0.2, seed=5)
+    trees = trees.fit(assembled(sample.join(other_half, ["suffix", "half"], "left")))
+    scored = trees.transform(assembled(found.join(suffix_shares(sample), "suffix", "left"))).withColumn("score", vector_to_array("probability")[1])
     learnt = F.when(F.col("score") >= 0.5, "block").otherwise("allow")
     return scored.select(*result, F.coalesce("ruled.verdict", learnt).alias("verdict"), "score")
 

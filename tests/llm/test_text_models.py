@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from string import ascii_lowercase
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,13 +96,15 @@ def test_rules_decide_first_and_trees_the_rest(spark):
 
 
 def test_trees_find_unwanted_hosts_whose_words_are_not_listed(spark):
-    # Made-up addresses on three suffixes; a third of the unwanted words is kept from the trees.
-    listed = ["casino-win", "free-bets", "cheap-pills", "poker-now"]
-    hosts = [*listed, "hot-deals", "quick-cash"] * 12 + [f"{w}{i}" for w in ("garden", "river", "news", "school") for i in range(60)]
-    rows = [(i, f"https://{h}.example.{('com', 'org', 'info')[i // 6 % 3]}/en/{i}", h.rstrip("0123456789") in (*listed, "hot-deals", "quick-cash")) for i, h in enumerate(hosts)]
+    # Made-up addresses on three suffixes; a fifth of the unwanted hosts has no listed word.
+    draw = random.Random(9)
+    word = lambda: "".join(draw.choices(ascii_lowercase, k=draw.randint(3, 8)))
+    hosts = [(f"{'casino' if i % 5 == 1 else 'bets' if i % 5 else word()}-{word()}", True) for i in range(200)] + [(word(), False) for _ in range(400)]
+    rows = [(i, f"https://{h}.example.{draw.choice(['com', 'org', 'info'])}/en/{i}", unwanted) for i, (h, unwanted) in enumerate(hosts)]
     found = judge_addresses(spark.createDataFrame(rows, "page_id long, url string, unwanted boolean"), rules=()).collect()
-    wrong = [r for r in found if (r.verdict == "block") != rows[r.page_id][2]]
-    by_suffix = max(sum(unwanted == block for _, _, unwanted in rows) for block in (True, False))  # suffixes are alike
-    assert not wrong and by_suffix < len(rows)
+    unlisted = [r.verdict for r in found if r.page_id < 200 and r.page_id % 5 == 0]
+    right = sum((r.verdict == "block") == rows[r.page_id][2] for r in found)
+    # Training took these hosts for wanted ones; by suffix alone, 400 verdicts would be right.
+    assert unlisted.count("block") > len(unlisted) / 2 and right > 570
     words = spark.createDataFrame([("my-casino2.net", True), ("casinos.net", False), ("", False)], "host string, listed boolean")
     assert all(r.listed == r.found for r in words.select("listed", has_unwanted_word(F.col("host"), UNWANTED_WORDS).alias("found")).collect())
