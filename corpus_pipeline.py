@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlens.llm.decontaminate import without_leaks
-from ledgerlens.llm.language import UNDETERMINED, fit_languages
+from ledgerlens.llm.language import fit_languages
 from ledgerlens.llm.pieces import PieceCodec, with_pieces
 from ledgerlens.llm.quality import fit_quality
 from ledgerlens.llm.resources import read_resource
@@ -31,9 +31,9 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the corpus is known to hold; texts without a letter go."""
+    """Documents in a language that the corpus is known to hold; texts that fit none, or have no letter, go."""
     model = fit_languages(docs, "doc_id", "text", "lang")
-    return docs.where(model.predict(F.col("text"))["lang"] != UNDETERMINED)
+    return docs.where(model.predict(F.col("text"))["fits"])
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -37,30 +37,30 @@ def _letters() -> np.ndarray:
 def gram_slabs(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Hashed n-grams of lower-cased texts: (index of the text, its letters, its n-gram buckets) by pieces.
 
-    Everything that is no letter counts as a space, and n-grams of spaces alone
-    are left out. A long text comes in several pieces; neighbouring pieces share
-    the characters that n-grams across their border need.
+    Everything that is no letter counts as a space, and runs of spaces as one. A
+    text begins and ends with a space. A long text comes in several pieces, each
+    with the n-grams that end in it, so that every n-gram comes once.
     """
     letters = _letters()
     for i, text in enumerate(texts):
-        text = (text or "").lower()
+        text = f"{(text or '').lower()} "
+        before, after_letter = np.full(1, 32, np.uint32), False
         for start in range(0, len(text), SLAB):
-            piece = f" {text[start : start + SLAB + max(ORDERS) - 1]} "
-            codes = np.frombuffer(piece.encode("utf-32-le", "surrogatepass"), np.uint32)
+            codes = np.frombuffer(text[start : start + SLAB].encode("utf-32-le", "surrogatepass"), np.uint32)
             known = letters[codes]
-            if not known.any():
-                continue
-            # Runs of other characters shrink to one space.
             kept = known.copy()
             kept[1:] |= known[:-1]
-            kept[0] = True
-            codes = np.where(known, codes, np.uint32(32))[kept]
-            grams = []
-            rolling = codes * np.uint32(0x9E3779B1)
+            kept[0] |= after_letter
+            after_letter = known[-1]
+            if not kept.any():
+                continue
+            codes = np.concatenate([before, np.where(known, codes, np.uint32(32))[kept]])
+            grams, rolling = [], codes * np.uint32(0x9E3779B1)
             for n in range(2, max(ORDERS) + 1):
                 rolling = (rolling[:-1] ^ codes[n - 1 :]) * np.uint32(0x85EBCA6B + 2 * n)
                 if n in ORDERS:
-                    grams.append(rolling >> np.uint32(16))
+                    grams.append(rolling[max(len(before) - n + 1, 0) :] >> np.uint32(16))
+            before = codes[-(max(ORDERS) - 1) :]
             yield i, known.sum(), np.concatenate(grams)
 
 
@@ -70,29 +70,34 @@ class LanguageModel:
     def __init__(self, languages: list[str], weights: np.ndarray, priors: np.ndarray):
         self.languages, self.weights, self.priors = languages, weights, priors
 
-    def score(self, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each text and its probability; (und, 0) without a letter or a learnt language."""
+    def score(self, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """The likeliest language of each text, its probability, and whether the text fits it.
+
+        A text fits if its n-grams are likelier in that language than if all were
+        equally frequent. Without a letter or a learnt language: und, 0 and false.
+        """
         logs = np.tile(self.priors, (len(texts), 1))
-        letters = np.zeros(len(texts), np.int64)
+        letters, n_grams = np.zeros((2, len(texts)), np.int64)
         for i, n, grams in gram_slabs(texts):
             counts = np.bincount(grams, minlength=BUCKETS) if len(grams) > BUCKETS // 2 else None
             logs[i] += counts @ self.weights if counts is not None else self.weights.take(grams, 0).sum(0, dtype=np.float64)
             letters[i] += n
+            n_grams[i] += len(grams)
         if not self.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
         best = logs.argmax(1)
         chance = 1 / np.exp(logs - logs.max(1, keepdims=True)).sum(1)
         names = [self.languages[b] if n else UNDETERMINED for b, n in zip(best, letters)]
-        return names, np.where(letters > 0, chance, 0.0)
+        fits = logs.max(1) - self.priors.max() > -np.log(BUCKETS) * n_grams
+        return names, np.where(letters > 0, chance, 0.0), fits & (letters > 0)
 
     def predict(self, text: Column) -> Column:
-        """A struct of ``lang`` and ``score`` for each whole text."""
+        """A struct of ``lang``, ``score`` and ``fits`` for each whole text."""
         shared = SparkSession.active().sparkContext.broadcast(self)
 
-        @F.pandas_udf("lang string, score double")
+        @F.pandas_udf("lang string, score double, fits boolean")
         def predicted(batch: pd.Series) -> pd.DataFrame:
-            names, scores = shared.value.score(batch.tolist())
-            return pd.DataFrame({"lang": names, "score": scores})
+            return pd.DataFrame(dict(zip(("lang", "score", "fits"), shared.value.score(batch.tolist()))))
 
         return predicted(text)
 

@@ -8,6 +8,7 @@ from string import ascii_lowercase
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.llm import language
 from ledgerlens.llm.language import document_languages, fit_languages
 from ledgerlens.llm.quality import document_quality, text_statistics
 from ledgerlens.llm.toxicity import ToxicityParameters, fit_toxicity, train_toxicity, word_counts, words_of
@@ -27,6 +28,31 @@ def test_texts_without_letters_or_training_have_no_language(spark):
     assert fit_languages(rows.limit(0), "k", "t", "l").score(["of the"])[0] == ["und"]
 
 
+def test_long_texts_have_the_same_grams_in_pieces(monkeypatch):
+    texts = ["The old mill, 12 -- and  the river", " ", "a", "", None, "x1y" * 9, "ends with sign!", "12 34"]
+
+    def grams() -> list[tuple]:
+        found = [(0, []) for _ in texts]
+        for i, n, some in language.gram_slabs(texts):
+            found[i] = found[i][0] + int(n), sorted(found[i][1] + some.tolist())
+        return found
+
+    whole = grams()
+    for size in (1, 2, 3, 5, 16):
+        monkeypatch.setattr(language, "SLAB", size)
+        assert grams() == whole
+    # " a ": two pairs and one triple
+    assert [len(g) for _, g in whole][1:5] == [0, 3, 0, 0]
+
+
+def test_texts_in_an_unknown_language_fit_none(spark):
+    english = "the mill by the river was old and the people of the town had left it to the wind and the rain for years"
+    german = "die alte muehle am fluss war verlassen und die leute aus der stadt hatten sie dem wind und dem regen ueberlassen"
+    model = fit_languages(spark.createDataFrame([(1, english * 400, "en"), (2, german * 400, "de")], "k long, t string, l string"), "k", "t", "l")
+    texts = ["the people of the old town", "die leute am fluss", "vanhat ihmiset kävelivät metsässä", "老磨坊在河边", "12", None]
+    assert model.score(texts)[2].tolist() == [True, True, False, False, False, False]
+
+
 @pytest.mark.parametrize(
     "text, counts",
     [
