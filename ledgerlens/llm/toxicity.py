@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +29,8 @@ WORD = re.compile(r"[^\W\d_]+")
 CACHED_WORDS = 500_000
 #: Texts whose words are held in memory together.
 TEXTS_AT_ONCE = 200
+#: Distinct words whose n-grams are found together in training.
+WORDS_AT_ONCE = 20_000
 #: Longer runs of letters are words written without spaces, and count as several.
 LONGEST_WORD = 40
 
@@ -133,7 +136,7 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    texts: list[dict[str, int]], toxic: list[int], p: ToxicityParameters = ToxicityParameters(), toxic_share: float | None = None
+    texts: Iterable[dict[str, int]], toxic: list[int], p: ToxicityParameters = ToxicityParameters(), toxic_share: float | None = None
 ) -> ToxicityModel:
     """Fit n-gram vectors and softmax weights together by Adam on the labelled texts, given as word counts.
 
@@ -155,7 +158,9 @@ def train_toxicity(
         documents.append(np.fromiter((number.setdefault(w, len(number)) for w in counts), np.int64, len(counts)))
         times = np.fromiter(counts.values(), np.float32, len(counts))
         shares.append(times / max(times.sum(), 1))
-    buckets, counts = subword_buckets(list(number), p)
+    words = list(number)
+    parts = [subword_buckets(words[i : i + WORDS_AT_ONCE], p) for i in range(0, len(words), WORDS_AT_ONCE)]
+    buckets, counts = (np.concatenate([np.zeros(0, np.int32), *(part[k].astype(np.int32) for part in parts)]) for k in (0, 1))
     first = np.cumsum(counts) - counts
     vectors = rng.normal(0, 0.1, (p.buckets, p.dimensions)).astype(np.float32)
     out = rng.normal(0, 0.1, (p.dimensions, 2)).astype(np.float32)
@@ -215,14 +220,16 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, p: ToxicityParameters
     share = labels.agg(F.avg("toxic")).first()[0]
     sample = bounded_sample(labels, "doc_id", "toxic", p.training_rows // 2)
 
-    @F.udf("map<string,int>", useArrow=True)
+    @F.udf("string", useArrow=True)
     def counted(text):
-        return word_counts(text, p)
+        return " ".join(f"{word} {n}" for word, n in word_counts(text, p).items())
 
     # At most about p.training_rows ids, so the texts needn't be shuffled.
     rows = documents.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("doc_id", "toxic", counted("text").alias("words"))
-    rows = sorted(((r.doc_id, r.toxic, sorted(r.words.items())) for r in rows.collect()))
-    return train_toxicity([dict(words) for _, _, words in rows], [toxic for _, toxic, _ in rows], p, share)
+    rows = sorted(map(tuple, rows.collect()))
+    # Read one text at a time: as text, the counts take a tenth of the memory.
+    counts = (dict(zip(words.split()[::2], map(int, words.split()[1::2]))) for _, _, words in rows)
+    return train_toxicity(counts, [toxic for _, toxic, _ in rows], p, share)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
