@@ -19,6 +19,10 @@ from ledgerlens.functions.text import as_column
 SALE = "Продажа"
 RETURN = "Возврат"
 LOGISTICS = "Логистика"
+# Storage and fines, which the marketplace charges beside logistics.
+STORAGE = "Хранение"
+FINE = "Штраф"
+CHARGES = (LOGISTICS, STORAGE, FINE)
 
 
 @dataclass(frozen=True)

@@ -74,6 +74,15 @@ def parse_amount(c: str) -> Column:
     return F.expr(_amount_sql(c))
 
 
+def parse_cents(c: str) -> Column:
+    """An amount as a whole number of cents, halves rounded away from zero; read as an exact decimal.
+
+    Texts that :func:`parse_amount` doesn't read give NULL, as do amounts of 10**16 and more.
+    """
+    t = _amount_text(c)
+    return F.expr(f"CASE WHEN {t} RLIKE {_sql_literal(PLAIN_DECIMAL)} THEN CAST(try_cast({t} AS DECIMAL(18,2)) * 100 AS BIGINT) END")
+
+
 def day_text(c: str) -> Column:
     """The date cell trimmed, with ``''`` turned into NULL."""
     return F.expr(_day_text(c))

@@ -13,7 +13,20 @@ from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerlens.plans import analytics, approximate, audits, cleaning, families, models, publish, reports, sales
+from ledgerlens.plans import (
+    analytics,
+    approximate,
+    audits,
+    books,
+    cleaning,
+    families,
+    levels,
+    mapping,
+    models,
+    publish,
+    reports,
+    sales,
+)
 from ledgerlens.sources.tables import LedgerTables
 
 
@@ -77,6 +90,10 @@ report_as_of_date = _job(analytics.report_as_of_date)
 deduplicated_product_summary = _job(analytics.deduplicated_product_summary)
 unmapped_barcodes = _job(analytics.unmapped_barcodes)
 barcode_product_reconciliation = _job(analytics.barcode_product_reconciliation)
+suggest_barcode_mappings = _job(mapping.suggest_barcode_mappings)
+commission_level_periods = _job(levels.commission_level_periods)
+shared_charges_by_product = _job(books.shared_charges_by_product)
+ledger_month_close = _job(books.ledger_month_close)
 
 # ---------------------------------------------------------------- audits
 operation_type_counts = _job(audits.operation_type_counts)
