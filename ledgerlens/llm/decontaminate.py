@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.passages import MATCH, WORD_BITS, PassageIndex, align
+from ledgerlens.llm.passages import MATCH, Passages, align
 
 #: Least score of a leak, as a share of the score of a full copy.
 LEAST_SCORE = 0.5
@@ -25,6 +25,8 @@ LEAST_WORDS = 3
 #: Characters of items that are held in memory at once; more items take more passes over the documents.
 BLOCK_CHARACTERS = 20_000_000
 CACHED_ALIGNMENTS = 100_000
+#: Bits of a word's number in the key of a pair: enough for any block.
+PAIR_BITS = 31
 
 
 def item_blocks(items: DataFrame, key: str, text: str) -> Iterator[list[tuple]]:
@@ -57,7 +59,7 @@ class PairIndex:
         self.reach = 3 * n - score
         self.needed = pairs - pairs // 2
         long = [i for i, item in enumerate(items) if len(item) >= LEAST_WORDS]
-        keys = np.concatenate([np.zeros(0, np.int64), *(items[i][:-1] << WORD_BITS | items[i][1:] for i in long)])
+        keys = np.concatenate([np.zeros(0, np.int64), *(items[i][:-1] << PAIR_BITS | items[i][1:] for i in long)])
         owners = np.repeat(np.array(long, np.int64), n[long] - 1)
         _, same, times = np.unique(keys, return_inverse=True, return_counts=True)
         order = np.lexsort((-times[same], owners))
@@ -71,8 +73,8 @@ class PairIndex:
         """Parts of a text that may hold an item: (item, first and end position)."""
         if len(numbers) < LEAST_WORDS or not len(self.keys):
             return
-        pairs = np.concatenate([numbers[:-1] << WORD_BITS | numbers[1:], numbers[:-2] << WORD_BITS | numbers[2:]])
-        at = np.flatnonzero((pairs >> WORD_BITS > 0) & (pairs & ((1 << WORD_BITS) - 1) > 0))
+        pairs = np.concatenate([numbers[:-1] << PAIR_BITS | numbers[1:], numbers[:-2] << PAIR_BITS | numbers[2:]])
+        at = np.flatnonzero((pairs >> PAIR_BITS > 0) & (pairs & ((1 << PAIR_BITS) - 1) > 0))
         slots = np.minimum(np.searchsorted(self.keys, pairs[at]), len(self.keys) - 1)
         there = self.keys[slots] == pairs[at]
         at, slots = at[there], slots[there]
@@ -102,7 +104,7 @@ class LeakFinder:
     """Finds a block of items in texts, and remembers alignments that it has made."""
 
     def __init__(self, block: list[tuple]):
-        self.keys, self.index = [k for k, _ in block], PassageIndex(t for _, t in block)
+        self.keys, self.index = [k for k, _ in block], Passages(t for _, t in block)
         self.pairs = PairIndex(self.index.passages)
         self._known: dict[tuple[int, bytes], tuple[int, int]] = {}
 

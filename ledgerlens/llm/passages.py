@@ -29,21 +29,13 @@ class _Numbers(dict):
         return number
 
 
-class PassageIndex:
-    """Known passages as word numbers, and where chosen n-grams stand in them.
-
-    Case and signs don't count. ``chosen`` picks the n-grams that are indexed: it
-    gets a passage's n-gram keys and returns positions; by default all are.
-    Passages of fewer than GRAM words are never found.
-    """
+class Passages:
+    """Known passages as arrays of word numbers, and the numbers of their words. Case and signs don't count."""
 
     def __init__(self, passages: Iterable[str | None]):
         self.bare: dict[str, int] = {}
         self.passages = [self._number(p or "") for p in passages]
-        if len(self.bare) >= 1 << WORD_BITS:
-            raise ValueError("too many different words for one index; give the passages in several")
         self.numbers = _Numbers(self.bare)
-        self.choose(lambda keys: np.arange(len(keys)))
 
     def __getstate__(self) -> dict:
         return {k: v for k, v in self.__dict__.items() if k != "numbers"}
@@ -55,6 +47,28 @@ class PassageIndex:
         words = filter(None, (SIGNS.sub("", w) for w in text.lower().split()))
         return np.array([self.bare.setdefault(w, len(self.bare) + 1) for w in words], np.int64)
 
+    def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """Word numbers of a whole text, and which of its written words they are."""
+        words = text.lower().split() if text else []
+        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        at = np.flatnonzero(numbers >= 0)
+        return numbers[at], at
+
+
+class PassageIndex(Passages):
+    """Passages, and where chosen n-grams stand in them.
+
+    ``chosen`` picks the n-grams that are indexed: it gets a passage's n-gram
+    keys and returns positions; by default all are. Passages of fewer than GRAM
+    words are never found.
+    """
+
+    def __init__(self, passages: Iterable[str | None]):
+        super().__init__(passages)
+        if len(self.bare) >= 1 << WORD_BITS:
+            raise ValueError("too many different words for one index; give the passages in several")
+        self.choose(lambda keys: np.arange(len(keys)))
+
     def choose(self, chosen) -> None:
         """Index the n-grams at the positions that ``chosen`` returns for each passage's keys."""
         found = [(keys := gram_keys(p), chosen(keys)) for p in self.passages]
@@ -64,13 +78,6 @@ class PassageIndex:
         order = np.argsort(keys, kind="stable")
         self.keys, self.owners, self.places = keys[order], owners[order], places[order]
 
-    def read(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
-        """Word numbers of a whole text, and which of its written words they are."""
-        words = text.lower().split() if text else []
-        numbers = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
-        at = np.flatnonzero(numbers >= 0)
-        return numbers[at], at
-
     def grams(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Indexed n-grams in a text: their positions there and their keys."""
         if len(numbers) < GRAM or not len(self.keys):
