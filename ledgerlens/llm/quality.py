@@ -1,16 +1,18 @@
 """Quality rules: countable traits of a text, judged by an isolation forest.
 
 Fixed rules reject texts that are too short or mostly repeat themselves. For
-the rest, each rule statistic has a forest of trees that split its range at
-random; a text that a few splits set apart is unlike the others. The score from
-which a statistic rejects texts comes from rows that people have labelled; a
+the rest, each rule statistic has a forest of trees that split the range of all
+texts at random; a text that a few splits set apart is unlike the others. The score from
+which a statistic rejects texts comes from all rows that people have labelled; a
 statistic that doesn't tell bad from good texts among them rejects none.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections import Counter
 from dataclasses import dataclass
+from math import ceil, log, log2
 from string import ascii_uppercase
 
 import numpy as np
@@ -18,8 +20,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.sampling import bounded_sample
-
 WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 MARKS = "!?.,;:"
@@ -71,83 +71,79 @@ def text_statistics(text: str | None) -> tuple[list[int], list[float]]:
 class ForestParameters:
     """How the forests are grown and their thresholds set.
 
-    sample_rows bounds the rows that the trees draw from, labelled_rows those
-    with which thresholds are set. A threshold lets go of most_lost of the good
-    labelled rows at most, and holds only if it catches lift times that share
-    of the bad ones.
+    A threshold lets go of most_lost of the good labelled rows at most, and
+    holds only if it catches lift times that share of the bad ones.
     """
 
     trees: int = 50
-    rows_per_tree: int = 256
-    sample_rows: int = 5_000
-    labelled_rows: int = 10_000
     most_lost: float = 0.001
     lift: float = 50
     seed: int = 11
 
 
-def _usual_path(n: np.ndarray | int) -> np.ndarray:
-    """Mean path length of an unsuccessful search among n rows, by which path lengths are scaled."""
-    n = np.asarray(n, np.float64)
-    return np.where(n > 2, 2 * (np.log(np.maximum(n - 1, 1)) + np.euler_gamma) - 2 * (n - 1) / np.maximum(n, 1), (n > 1) * 1.0)
+#: Traits are counted in steps of a third of a percent, finer ones near zero; the last step takes all greater values.
+STEPS = 9_000
+VALUES = np.expm1(np.arange(STEPS) / 300) / 1000
+
+
+def trait_steps(traits: np.ndarray) -> np.ndarray:
+    """The step of each trait value, by which texts are counted and judged."""
+    return np.minimum(np.rint(300 * np.log1p(1000 * traits)), STEPS - 1).astype(int)
 
 
-class IsolationForest:
-    """Random trees over the rows of an array; ``score`` is near 1 for rows that few splits set apart."""
+def _usual_path(n: float) -> float:
+    """Mean path length of an unsuccessful search among n rows, by which path lengths are scaled."""
+    return 2 * (log(n - 1) + np.euler_gamma) - 2 * (n - 1) / n if n > 2 else float(n > 1)
+
 
-    def __init__(self, rows: np.ndarray, p: ForestParameters):
-        rng = np.random.default_rng(p.seed)
-        self.usual = float(_usual_path(min(p.rows_per_tree, len(rows)))) or 1.0
-        self.trees = [self._grow(rows[rng.permutation(len(rows))[: p.rows_per_tree]], rng) for _ in range(p.trees)]
+def isolation_scores(counts: np.ndarray, p: ForestParameters) -> np.ndarray:
+    """For each step of a trait, a score near 1 if few random splits set it apart from the texts counted in ``counts``.
 
-    @staticmethod
-    def _grow(rows: np.ndarray, rng: np.random.Generator) -> np.ndarray:
-        """One tree as rows of (trait, border, left node, right node); a leaf has trait -1 and its path length as border."""
-        deepest = int(np.ceil(np.log2(max(len(rows), 2))))
-        nodes, todo = [[-1.0, 0.0, 0.0, 0.0]], [(0, rows, 0)]
+    Every tree splits the range of all counted texts until a part has one step
+    left, or is as deep as a balanced tree of them.
+    """
+    rng = np.random.default_rng(p.seed)
+    seen = np.flatnonzero(counts)
+    values, every = VALUES[seen].tolist(), VALUES.tolist()
+    before = [0, *np.cumsum(counts[seen]).tolist()]
+    deepest = ceil(log2(max(before[-1], 2)))
+    paths = np.zeros(STEPS)
+    for _ in range(p.trees):
+        # A part: its counted steps, the steps of the whole range that fall to it, and its depth.
+        todo = [(0, len(seen), 0, STEPS, 0)]
         while todo:
-            at, part, depth = todo.pop()
-            spread = np.flatnonzero(np.ptp(part, 0) > 0) if len(part) > 1 else []
-            if depth == deepest or not len(spread):
-                nodes[at] = [-1.0, depth + float(_usual_path(len(part))), at, at]
+            first, end, low, high, depth = todo.pop()
+            if end - first < 2 or depth == deepest:
+                paths[low:high] += depth + _usual_path(before[end] - before[first])
                 continue
-            trait = rng.choice(spread)
-            border = rng.uniform(part[:, trait].min(), part[:, trait].max())
-            left = part[:, trait] < border
-            nodes[at] = [trait, border, len(nodes), len(nodes) + 1]
-            todo += [(len(nodes), part[left], depth + 1), (len(nodes) + 1, part[~left], depth + 1)]
-            nodes += [[-1.0, 0.0, 0.0, 0.0], [-1.0, 0.0, 0.0, 0.0]]
-        return np.array(nodes)
-
-    def score(self, rows: np.ndarray) -> np.ndarray:
-        paths = np.zeros(len(rows))
-        every = np.arange(len(rows))
-        for tree in self.trees:
-            trait, border, children = tree[:, 0].astype(int), tree[:, 1], tree[:, 2:].astype(int)
-            at = np.zeros(len(rows), int)
-            while (trait[at] >= 0).any():
-                at = children[at, (rows[every, trait[at]] >= border[at]).astype(int)]
-            paths += border[at]
-        return 2 ** -(paths / len(self.trees) / self.usual)
+            border = values[first] + (values[end - 1] - values[first]) * (1 - rng.random())
+            at, middle = bisect_left(values, border, first + 1, end - 1), bisect_left(every, border, low, high)
+            middle = min(max(middle, seen[at - 1] + 1), seen[at])
+            todo += [(first, at, low, middle, depth + 1), (at, end, middle, high, depth + 1)]
+    return 2 ** -(paths / p.trees / (_usual_path(before[-1]) or 1.0))
 
 
 class QualityModel:
-    """A forest for each trait, and the score above which it rejects a text."""
+    """For each trait that tells bad from good texts, the steps at which it rejects a text."""
 
-    def __init__(self, rows: np.ndarray, good: np.ndarray, bad: np.ndarray, p: ForestParameters = ForestParameters()):
-        """rows: traits of any texts; good, bad: traits of labelled ones."""
-        self.judges: list[tuple[int, float, IsolationForest]] = []
-        for trait in range(len(TRAITS)) if len(rows) and len(good) and len(bad) else ():
-            forest = IsolationForest(rows[:, [trait]], p)
-            border = np.quantile(forest.score(good[:, [trait]]), 1 - p.most_lost, method="higher")
-            if (forest.score(bad[:, [trait]]) > border).mean() >= p.lift * p.most_lost:
-                self.judges.append((trait, float(border), forest))
+    def __init__(self, counts: np.ndarray, p: ForestParameters = ForestParameters()):
+        """counts: for each trait and step the numbers of all texts, of good and of bad labelled ones."""
+        self.judges: list[tuple[int, np.ndarray]] = []
+        for trait, (every, good, bad) in enumerate(counts.transpose(0, 2, 1)):
+            if not (every.any() and good.any() and bad.any()):
+                continue
+            scores = isolation_scores(every, p)
+            order = np.argsort(scores, kind="stable")
+            place = ceil((good.sum() - 1) * (1 - p.most_lost))
+            border = scores[order][np.searchsorted(np.cumsum(good[order]), place, side="right")]
+            if bad[scores > border].sum() >= p.lift * p.most_lost * bad.sum():
+                self.judges.append((trait, scores > border))
 
     def odd(self, traits: np.ndarray) -> np.ndarray:
         """Whether any trait sets a text apart from the others."""
-        found = np.zeros(len(traits), bool)
-        for trait, border, forest in self.judges:
-            found |= forest.score(traits[:, [trait]]) > border
+        steps, found = trait_steps(traits), np.zeros(len(traits), bool)
+        for trait, rejected in self.judges:
+            found |= rejected[steps[:, trait]]
         return found
 
     def judge(self, text: Column) -> Column:
@@ -171,28 +167,30 @@ def breaks_rules(n_words, n_repeat_words):
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame, p: ForestParameters = ForestParameters()) -> QualityModel:
-    """Grow forests on a bounded sample of ``documents`` (doc_id, text); set thresholds by ``labels`` (doc_id, quality 0 or 1).
+    """Grow forests over all ``documents`` (doc_id, text); set thresholds by all ``labels`` (doc_id, quality 0 or 1).
 
-    Only rows that pass the fixed rules count. Statistics are taken on the
-    executors; a few numbers for each sampled row reach the driver.
+    Only rows that pass the fixed rules count. Texts are measured and counted on
+    the executors; the driver gets at most STEPS rows of counts for each trait,
+    however many texts there are.
     """
 
-    @F.pandas_udf("array<double>")
+    @F.pandas_udf("array<int>")
     def measured(batch: pd.Series) -> pd.Series:
         found = [text_statistics(t) for t in batch]
-        return pd.Series([[float(breaks_rules(c[0], c[4])), *traits] for c, traits in found], dtype=object)
-
-    def traits(rows: DataFrame) -> dict[int, np.ndarray]:
-        found = sorted(tuple([r.group, *r.traits]) for r in rows.select("group", measured("text").alias("traits")).collect())
-        table = np.array(found).reshape(-1, len(TRAITS) + 2)
-        return {g: table[(table[:, 0] == g) & (table[:, 1] == 0), 2:] for g in (0, 1, 2)}
-
-    labels = labels.select("doc_id", F.col("quality").alias("group")).where(F.col("group").isin(0, 1))
-    labelled = bounded_sample(labels, "doc_id", "group", p.labelled_rows // 2)
-    every = bounded_sample(documents.select("doc_id", "text", F.lit(2).alias("group")), "doc_id", "group", p.sample_rows)
-    # At most about p.labelled_rows ids, so the texts needn't be shuffled.
-    known = traits(documents.select("doc_id", "text").join(F.broadcast(labelled), "doc_id"))
-    return QualityModel(traits(every)[2], known[1], known[0], p)
+        steps = trait_steps(np.array([traits for _, traits in found]).reshape(-1, len(TRAITS)))
+        return pd.Series([None if breaks_rules(c[0], c[4]) else s for (c, _), s in zip(found, steps.tolist())], dtype=object)
+
+    known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(
+        F.count_if(F.col("quality") == 1).alias("good"), F.count_if(F.col("quality") == 0).alias("bad")
+    )
+    steps = documents.select("doc_id", measured("text").alias("steps")).join(known, "doc_id", "left")
+    table = np.zeros((len(TRAITS), STEPS, 3), np.int64)
+    counted = steps.select("good", "bad", F.posexplode("steps").alias("trait", "step")).groupBy("trait", "step").agg(
+        F.count(F.lit(1)).alias("every"), *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("good", "bad")]
+    )
+    for row in counted.collect():
+        table[row.trait, row.step] = row.every, row.good, row.bad
+    return QualityModel(table, p)
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

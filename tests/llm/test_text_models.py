@@ -8,7 +8,7 @@ from string import ascii_lowercase
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerlens.llm import language
+from ledgerlens.llm import language, quality
 from ledgerlens.llm.language import document_languages, fit_languages
 from ledgerlens.llm.quality import document_quality, text_statistics
 from ledgerlens.llm.toxicity import ToxicityParameters, fit_toxicity, train_toxicity, word_counts, words_of
@@ -74,6 +74,16 @@ def test_quality_follows_the_labels(spark, sf_medium):
     assert kept[1] > 0.99 and kept[0] < 0.1
 
 
+def test_quality_counts_every_text_and_label(spark, monkeypatch):
+    # Made-up texts of 60 different words each.
+    n = 12_000
+    documents = spark.range(n).selectExpr("id AS doc_id", "array_join(transform(sequence(1, 60), i -> concat('w', i * 7 + id)), ' ') AS text")
+    labels = documents.selectExpr("doc_id", "IF(doc_id % 100 = 0, 0, 1) AS quality")
+    monkeypatch.setattr(quality, "QualityModel", lambda counts, p: counts)
+    counts = quality.fit_quality(documents, labels)
+    assert counts.sum(1).tolist() == [[n, n * 99 // 100, n // 100]] * len(quality.TRAITS)
+
+
 def test_a_misspelt_insult_still_counts():
     # Made-up sentences for the test.
     polite, rude = "what a lovely day it is for a walk", "you are a worthless person and should go"
