@@ -5,12 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from builders import LOGISTICS, build_tables, ledger_line
 from ledgerlens.functions.parsing import try_parse_day
 from ledgerlens.operators.ledger import ReportWindow, report_window, window_rows
 from ledgerlens.operators.lookups import first_per_key
+from ledgerlens.plans import cleaning
 
 
 def test_first_per_key_takes_the_least_order_even_for_a_hot_key(spark):
@@ -68,3 +70,18 @@ def test_window_is_thirty_days_ending_at_the_latest_day_of_any_type(spark):
     got = sorted(r["row_id"] for r in window_rows(tables.operations, w).select("row_id").collect())
     assert got == [0, 2, 3]
     assert window_rows(tables.operations, w).where(F.col("op_day").isNull()).count() == 0
+
+
+@pytest.mark.parametrize("join", [cleaning.ledger_with_product, cleaning.ledger_star_join])
+def test_lookups_too_large_to_broadcast_leave_the_ledger_unsorted(spark, capsys, join):
+    tables = build_tables(spark, [ledger_line(1, "b1", "2024-05-01")], [(1, "b1", "Q1", "")])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = join(tables)
+        joined.select("row_id", "qr", "match_row_id", "supplier_oper_name").explain()
+        assert [(r["row_id"], r["qr"]) for r in joined.collect()] == [(1, "Q1")]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    ledger_join = capsys.readouterr().out.split("Join", 1)[0]
+    assert ledger_join.endswith("ShuffledHash")
