@@ -30,7 +30,8 @@ def numbered_lines(spark: SparkSession, path: str, columns: list[str]) -> DataFr
     files = lines.groupBy("__name", "__path").agg(F.min("__at").alias("__first"), F.count(F.lit(1)).alias("__lines"))
     before = Window.orderBy("__name", "__path").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("__path", (F.coalesce(F.sum("__lines").over(before), F.lit(0)) - F.col("__first") + 1).alias("__shift"))
-    return lines.join(starts, "__path").select((F.col("__at") + F.col("__shift")).alias("line_no"), *columns)
+    # One row for each file: the lines themselves needn't be sorted by file to meet it.
+    return lines.join(F.broadcast(starts), "__path").select((F.col("__at") + F.col("__shift")).alias("line_no"), *columns)
 
 
 def import_ledger_csv(spark: SparkSession, path: str, date_format: str | None = None) -> DataFrame:
