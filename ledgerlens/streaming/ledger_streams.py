@@ -146,7 +146,10 @@ def _whole_lines(spark: SparkSession, source: str, firsts: DataFrame) -> DataFra
     span = firsts.agg(F.min(F.unix_micros("loaded_at")).alias("first"), F.max(F.unix_micros("loaded_at")).alias("last")).first()
     lines = spark.read.schema(ARRIVAL_SCHEMA).parquet(source).select(*LEDGER_COLUMNS)
     lines = lines.where(F.col("loaded_at").between(*[F.timestamp_micros(F.lit(at).cast("long")) for at in span]))
-    return lines.join(firsts, ["rrd_id", "loaded_at", "row_id"], "left_semi").dropDuplicates(["rrd_id"])
+    # Matched by a range of one value, so that rows are dealt by line id alone, as dropping duplicates needs them.
+    named = firsts.select(F.col("rrd_id").alias("_id"), F.struct("loaded_at", "row_id").alias("_first"))
+    is_first = F.struct("loaded_at", "row_id").between(F.col("_first"), F.col("_first"))
+    return lines.join(named, (F.col("rrd_id") == F.col("_id")) & is_first, "left_semi").dropDuplicates(["rrd_id"])
 
 
 def run_line_dedup(

@@ -91,3 +91,19 @@ def test_stopped_load_goes_on_after_its_last_arrival(spark, load):
     load(spark, f"{root}/in", f"{root}/out", stop_after=1)
     got = sorted(r["row_id"] for r in load(spark, f"{root}/in", f"{root}/out").collect())
     assert got == ([1, 2, 3, 4, 5, 6, 7] if load is arrivals.append_arrivals else [2, 5, 6, 7])
+
+
+def test_first_arrivals_are_read_again_with_one_deal_of_their_lines(spark, capsys):
+    root = tempfile.mkdtemp(prefix="ledgerlens-arrivals-")
+    _deliver(spark, f"{root}/in", [0, 1, 2])
+    firsts = spark.createDataFrame([DELIVERIES[1][1], DELIVERIES[2][1]], OPERATIONS_SCHEMA).select("rrd_id", "loaded_at", "row_id")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        whole = ledger_streams._whole_lines(spark, f"{root}/in", firsts)
+        whole.explain()
+        assert sorted(r["row_id"] for r in whole.collect()) == [4, 7]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    # One for the lines, one for the ids.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2
