@@ -7,11 +7,16 @@ and notes it in the table's merge log; only then does it replace them. If the
 run dies while replacing, the next merge or read does it again from there. The
 log also holds the expression, which stays the same for the table's life.
 Re-applying a batch gives the same table, so a replay leaves no duplicates.
+
+Keys that come in no order would touch every part. For them each batch is a part
+of its own (:func:`upsert_part`), and only parts that hold its keys are replaced.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -37,16 +42,21 @@ def _log_path(target: str) -> str:
     return f"{target}/_merges"
 
 
-def _note(spark: SparkSession, target: str, content: str, place: str, replaced: bool) -> None:
-    spark.range(1).select(
-        F.lit(content).alias("content"), F.lit(place).alias("place"), F.lit(replaced).alias("replaced")
-    ).write.mode("append").parquet(_log_path(target))
+def _note(spark: SparkSession, target: str, merges: dict[str, str], replaced: bool) -> None:
+    """Log the place of each content; they come from one row and so land in one file, all or none."""
+    notes = [F.struct(F.lit(content).alias("content"), F.lit(place).alias("place"), F.lit(replaced).alias("replaced"))
+             for content, place in merges.items()]
+    spark.range(1).select(F.inline(F.array(*notes))).write.mode("append").parquet(_log_path(target))
 
 
 def _replace_parts(spark: SparkSession, target: str, content: str, place: str) -> None:
-    (spark.read.parquet(content).hint("rebalance", F.col(BUCKET))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target))
-    _note(spark, target, content, place, True)
+    rows = spark.read.parquet(content)
+    if place.startswith(f"{BUCKET}="):  # one whole part, which may have become empty
+        rows.write.mode("overwrite").parquet(f"{target}/{place}")
+    else:
+        (rows.hint("rebalance", F.col(BUCKET))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BUCKET).parquet(target))
+    _note(spark, target, {content: place}, True)
 
 
 def _settled_layout(spark: SparkSession, target: str) -> str | None:
@@ -95,10 +105,59 @@ def upsert(
         combine(both).write.parquet(content)
     finally:
         new.unpersist()
-    _note(spark, target, content, place, False)
+    _note(spark, target, {content: place}, False)
     _replace_parts(spark, target, content, place)
 
 
+#: Up to so many keys are sent to every task (about 100 MB), so that the rows they are looked up for stay where they are.
+MOST_SENT = 1_000_000
+
+
+def _with_keys(rows: DataFrame, wanted: DataFrame, keys: list[str], how: str, send: bool = False) -> DataFrame:
+    """The ``rows`` whose keys are in ``wanted`` (``how``: left_semi) or are not (left_anti); NULL is a key like others."""
+    named = wanted.select(*[F.col(k).alias(f"_{k}") for k in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return rows.join(F.broadcast(named) if send else named, same, how)
+
+
+def upsert_part(
+    spark: SparkSession,
+    target: str,
+    batch: DataFrame,
+    keys: list[str],
+    part: int,
+    combine: Callable[[DataFrame], DataFrame],
+) -> None:
+    """Merge ``batch`` into ``target`` by ``keys`` that come in no order, as part number ``part``.
+
+    Keys that occur again, in the batch or in the table, are found from the key
+    columns alone. ``combine`` reduces their rows to one per key, and stored
+    parts that held one are replaced. Rows with new keys are then appended as
+    they are. If the run dies before that, merging the batch again completes it.
+    """
+    again = batch.groupBy(*keys).count().where("count > 1").select(*keys, F.lit(part).alias(BUCKET))
+    both = batch.withColumn(BUCKET, F.lit(part))
+    stored = both.limit(0)
+    if _settled_layout(spark, target) is not None:
+        stored = spark.read.parquet(target)
+        again = again.unionByName(_with_keys(stored.select(*keys, BUCKET), batch, keys, "left_semi"))
+        both = stored.unionByName(both)
+    content = scratch_path(spark, "merge")
+    again.write.parquet(f"{content}/keys")
+    again = spark.read.parquet(f"{content}/keys")
+    found = {r[BUCKET]: r["count"] for r in again.groupBy(BUCKET).count().collect()}
+    touched, send = sorted({part, *found}), sum(found.values()) <= MOST_SENT
+    merged = combine(_with_keys(both.where(F.col(BUCKET).isin(touched)), again, keys, "left_semi", send))
+    merges = {f"{content}/{BUCKET}={p}": f"{BUCKET}={p}" for p in touched}
+    for p, path in zip(touched, merges):
+        rest = _with_keys(stored.where(F.col(BUCKET) == p), again, keys, "left_anti", send)
+        (rest.unionByName(merged) if p == part else rest).drop(BUCKET).write.parquet(path)
+    _note(spark, target, merges, False)
+    for path, place in merges.items():
+        _replace_parts(spark, target, path, place)
+    _with_keys(batch, again, keys, "left_anti", send).write.mode("append").parquet(f"{target}/{BUCKET}={part}")
+
+
 _FRESH = "_fresh"
 
 

@@ -13,14 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerlens.operators.upserts import keep_latest, read_table_or_none, read_upserted, upsert
+from ledgerlens.operators.upserts import keep_latest, read_table_or_none, read_upserted, upsert_part
 from ledgerlens.sources.tables import OPERATIONS_SCHEMA
 
 ARRIVAL = "arrival"
 ARRIVAL_SCHEMA = T.StructType([*OPERATIONS_SCHEMA.fields, T.StructField(ARRIVAL, T.IntegerType())])
 LEDGER_COLUMNS = [f.name for f in OPERATIONS_SCHEMA.fields]
-#: Line ids are given in ascending order, so new lines fall into the latest ranges.
-LINE_RANGE = "rrd_id div 1000000"
 
 
 def read_arrivals(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,8 +78,9 @@ def merge_latest_arrivals(
     """Merge each arrival into a table holding one current row per marketplace line id.
 
     The current row of a line is the one with the greatest ``loaded_at``, ties
-    broken by the greatest ``row_id``. Only the id ranges an arrival touches
-    are rewritten; merging an arrival again gives the same table.
+    broken by the greatest ``row_id``. Line ids follow no order, so the table is
+    stored by arrival: only earlier arrivals with a line that came again are
+    rewritten. Merging an arrival again gives the same table.
     """
     arrivals = read_arrivals(spark, folder)
     done = committed_arrivals(spark, target)
@@ -92,7 +91,7 @@ def merge_latest_arrivals(
         if stop_after is not None and merged >= stop_after:
             break
         batch = arrivals.where(F.col(ARRIVAL) == a).select(*LEDGER_COLUMNS)
-        upsert(spark, target, batch, ["rrd_id"], LINE_RANGE, keep_latest(["loaded_at", "row_id"], ["rrd_id"]))
+        upsert_part(spark, target, batch, ["rrd_id"], a, keep_latest(["loaded_at", "row_id"], ["rrd_id"]))
         _commit(spark, target, a)
         merged += 1
     table = read_upserted(spark, target)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+from pathlib import Path
 
 import pytest
 
@@ -93,6 +94,19 @@ def test_stopped_load_goes_on_after_its_last_arrival(spark, load):
     assert got == ([1, 2, 3, 4, 5, 6, 7] if load is arrivals.append_arrivals else [2, 5, 6, 7])
 
 
+def test_arrivals_without_a_line_that_came_again_are_not_rewritten(spark):
+    root = tempfile.mkdtemp(prefix="ledgerlens-arrivals-")
+    _deliver(spark, f"{root}/in", [0, 1])
+    arrivals.merge_latest_arrivals(spark, f"{root}/in", f"{root}/out")
+    stored = {f for f in Path(f"{root}/out").glob("bucket=*/*.parquet")}
+    _deliver(spark, f"{root}/in", [2])
+    # Line 1 comes again; its current row is in the second arrival, line 2 is in the first.
+    latest = arrivals.merge_latest_arrivals(spark, f"{root}/in", f"{root}/out")
+    kept = stored & set(Path(f"{root}/out").glob("bucket=*/*.parquet"))
+    assert kept and {f for f in stored if f.parent.name == "bucket=1"} <= kept
+    assert sorted(r["row_id"] for r in latest.collect()) == [2, 5, 6, 7]
+
+
 def test_first_arrivals_are_read_again_with_one_deal_of_their_lines(spark, capsys):
     root = tempfile.mkdtemp(prefix="ledgerlens-arrivals-")
     _deliver(spark, f"{root}/in", [0, 1, 2])

@@ -14,7 +14,7 @@ from tables_under_test import data_root
 from helpers import assert_same_rows
 from ledgerlens import jobs
 from ledgerlens.operators import upserts
-from ledgerlens.operators.upserts import keep_latest, read_upserted, upsert
+from ledgerlens.operators.upserts import keep_latest, read_upserted, upsert, upsert_part
 from ledgerlens.plans import families, publish
 from ledgerlens.sources.sinks import read_report, write_report
 from ledgerlens.sources.tables import LedgerTables
@@ -126,6 +126,52 @@ def test_upsert_cut_short_while_replacing_loses_nothing(spark, monkeypatch):
     assert_same_rows(got, [(k, "old" if k < 15 else "new") for k in range(25)], "finished merge")
 
 
+# Made-up lines (k, version, v): keys in no order; 7 and NULL come again, 5 comes twice at once, 9 comes late.
+UNORDERED = [
+    [(90, 1, "a"), (7, 1, "b"), (9, 3, "c")],
+    [(3, 2, "d"), (5, 2, "e"), (5, 3, "f"), (5, 3, "f"), (None, 2, "g")],
+    [(7, 4, "h"), (None, 4, "i"), (9, 2, "j"), (4, 4, "k")],
+]
+CURRENT = [(90, 1, "a"), (9, 3, "c"), (3, 2, "d"), (5, 3, "f"), (7, 4, "h"), (None, 4, "i"), (4, 4, "k")]
+
+
+def _merge_unordered(spark, target, n):
+    batch = spark.createDataFrame(UNORDERED[n], "k long, version int, v string")
+    upsert_part(spark, target, batch, ["k"], n, keep_latest(["version"], ["k"]))
+
+
+@pytest.mark.parametrize("most_sent", [upserts.MOST_SENT, 0])
+def test_unordered_keys_keep_their_latest_row_after_any_replay(spark, monkeypatch, most_sent):
+    monkeypatch.setattr(upserts, "MOST_SENT", most_sent)
+    target = f"{_scratch()}/table"
+    for n in (0, 1, 1, 2, 0):
+        _merge_unordered(spark, target, n)
+    assert_same_rows(read_upserted(spark, target).select("k", "version", "v").collect(), CURRENT, "latest rows")
+
+
+@pytest.mark.parametrize("fails_at", [1, 2])
+def test_merge_of_unordered_keys_cut_short_is_completed(spark, monkeypatch, fails_at):
+    target = f"{_scratch()}/table"
+    _merge_unordered(spark, target, 0)
+    _merge_unordered(spark, target, 1)
+    replace, calls = upserts._replace_parts, []
+
+    def crash(*merge):
+        calls.append(merge)
+        if len(calls) == fails_at:
+            raise KeyboardInterrupt
+        replace(*merge)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(upserts, "_replace_parts", crash)
+        with pytest.raises(KeyboardInterrupt):
+            _merge_unordered(spark, target, 2)
+    keys = [r["k"] for r in read_upserted(spark, target).collect()]
+    assert len(keys) == len(set(keys)) and {90, 7, 9, 3, 5, None} <= set(keys)
+    _merge_unordered(spark, target, 2)
+    assert_same_rows(read_upserted(spark, target).select("k", "version", "v").collect(), CURRENT, "completed")
+
+
 def _union_find(nodes, edges):
     parent = {n: n for n in nodes}
 
