@@ -7,7 +7,7 @@ restart resumes where it stopped:
 
 * append-only results go to the Parquet file sink, which is exactly-once;
 * updatable results are written from ``foreachBatch`` by keyed upserts that
-  give the same table when a batch is replayed;
+  give the same table when a batch is replayed; running sums have no other state;
 * per-line state (which marketplace lines were already seen) lives in the
   streaming state store, partitioned by line id, kept without expiry because a
   copy may arrive months later. Large deployments should use the RocksDB
@@ -38,6 +38,7 @@ from ledgerlens.streaming.arrivals import ARRIVAL_SCHEMA
 LEDGER_COLUMNS = [f.name for f in OPERATIONS_SCHEMA.fields]
 #: Running sums are stored by operation month: most arriving lines belong to the latest ones.
 OPERATION_MONTH = "year(op_day) * 100 + month(op_day)"
+DAY_KEYS = ["barcode", "op_day"]
 
 
 def ledger_stream(spark: SparkSession, source: str, files_per_trigger: int = 1000) -> DataFrame:
@@ -225,6 +226,35 @@ HOUR_SCHEMA = T.StructType([T.StructField("load_hour", T.TimestampType())])
 
 # ---------------------------------------------------------------- running aggregates
 
+#: The micro-batch that a stored sum was last brought up to, and the prefix of the sums before it.
+UP_TO, BEFORE = "up_to", "before_"
+
+
+def _add_sums(spark: SparkSession, target: str, sums: DataFrame, keys: list[str], batch_id: int) -> None:
+    """Add the ``sums`` of one micro-batch to the stored ones, which have one row per ``keys``.
+
+    The table is the only state, so memory doesn't grow with the number of keys.
+    Each row also keeps its sums before the latest micro-batch of its month: a
+    batch that is replayed starts from these and is counted once. What a stream
+    with another checkpoint had summed is not added to.
+    """
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    this = f"{stream}/{batch_id}"
+    added = {f.name: f.dataType for f in sums.schema.fields if f.name not in keys}
+    new = sums.select("*", F.lit(None).cast("string").alias(UP_TO),
+                      *[F.lit(None).cast(t).alias(BEFORE + c) for c, t in added.items()])
+
+    def combine(rows: DataFrame) -> DataFrame:
+        is_new = F.col(UP_TO).isNull()
+        earlier = {c: F.when(F.col(UP_TO) == this, F.col(BEFORE + c)).when(~is_new, F.col(c)) for c in added}
+        return rows.where(is_new | F.col(UP_TO).startswith(f"{stream}/")).groupBy(*keys, BUCKET).agg(
+            *[F.sum(F.when(is_new, F.col(c)).otherwise(earlier[c])).alias(c) for c in added],
+            F.lit(this).alias(UP_TO),
+            *[F.sum(earlier[c]).alias(BEFORE + c) for c in added],
+        )
+
+    upsert(spark, target, new, keys, OPERATION_MONTH, combine)
+
 
 def _day_partials(stream: DataFrame, types: OperationTypes) -> DataFrame:
     typed = stream.select(
@@ -244,23 +274,27 @@ def run_daily_commission(
 ) -> DataFrame:
     """Running commission and rate sums per barcode and operation day, late lines included.
 
-    The streaming aggregation keeps the running sums per key in the state
-    store; every micro-batch upserts the keys it changed.
+    Every micro-batch adds its sums to those of the table.
     """
     target, checkpoint = _locations(spark, "daily_commission", target, checkpoint)
     f = _day_partials(ledger_stream(spark, source), types).where(types.is_counted("supplier_oper_name"))
     sr = types.is_sale_or_return("supplier_oper_name")
-    agg = f.groupBy("barcode", "op_day").agg(
-        F.coalesce(F.sum("contribution"), F.lit(0.0)).alias("commission_sum"),
-        F.coalesce(F.sum(F.when(sr, F.col("rk"))), F.lit(0.0)).alias("rk_sum"),
-        F.count(F.when(sr, F.col("rk"))).alias("rk_count"),
-        F.count(F.lit(1)).alias("n_rows"),
-    )
-    q = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda batch, _id: upsert(spark, target, batch, ["barcode", "op_day"], OPERATION_MONTH))
-         .trigger(availableNow=True).start())
+    sums = {
+        "commission_sum": F.coalesce(F.sum("contribution"), F.lit(0.0)),
+        "rk_sum": F.coalesce(F.sum(F.when(sr, F.col("rk"))), F.lit(0.0)),
+        "rk_count": F.count(F.when(sr, F.col("rk"))),
+        "n_rows": F.count(F.lit(1)),
+    }
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        of_batch = batch.groupBy(*DAY_KEYS).agg(*[total.alias(c) for c, total in sums.items()])
+        _add_sums(spark, target, of_batch, DAY_KEYS, batch_id)
+
+    q = (f.writeStream.option("checkpointLocation", checkpoint)
+         .foreachBatch(add).trigger(availableNow=True).start())
     _drain(q)
-    return read_upserted(spark, target)
+    table = read_upserted(spark, target)
+    return None if table is None else table.select(*DAY_KEYS, *sums)
 
 
 def run_product_summary(
@@ -270,7 +304,7 @@ def run_product_summary(
     """Keep the trailing-window product summary current while ledger lines stream in.
 
     Running partials per barcode and day (every type, so the latest day of the
-    whole ledger is known) are upserted each micro-batch; the summary is then
+    whole ledger is known) grow with each micro-batch; the summary is then
     rebuilt from the partials for the window ending at their latest day and
     replaces the summary table.
     """
@@ -279,7 +313,7 @@ def run_product_summary(
     f = _day_partials(ledger_stream(spark, source), types)
     counted = types.is_counted("supplier_oper_name")
     sr = counted & types.is_sale_or_return("supplier_oper_name")
-    agg = f.groupBy("barcode", "op_day").agg(
+    partials = [
         F.count(F.when(counted, F.lit(1))).alias("n_rows"),
         F.count(F.when(sr, F.lit(1))).alias("n_sale_return"),
         F.sum(F.when(counted, F.col("contribution"))).alias("contribution_sum"),
@@ -287,11 +321,11 @@ def run_product_summary(
         F.count(F.when(sr, F.col("rk"))).alias("rk_n"),
         F.sum(F.when(sr, F.col("spp_prc"))).alias("spp_sum"),
         F.count(F.when(sr, F.col("spp_prc"))).alias("spp_n"),
-    )
+    ]
     mapping = match_rows(barcode_match).select("barcode", "qr")
 
-    def publish(batch: DataFrame, _batch_id: int) -> None:
-        upsert(spark, partials_path, batch, ["barcode", "op_day"], OPERATION_MONTH)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        _add_sums(spark, partials_path, batch.groupBy(*DAY_KEYS).agg(*partials), DAY_KEYS, batch_id)
         # Only the months of the window are read.
         months = read_upserted(spark, partials_path, keep_place=True)
         latest = months.agg(F.max(BUCKET)).first()[0]
@@ -301,7 +335,7 @@ def run_product_summary(
         summary = summary_metrics(rollup(window.join(mapping, "barcode"), ["qr"]), ["qr"])
         write_table(summary, summary_path)
 
-    q = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    q = (f.writeStream.option("checkpointLocation", checkpoint)
          .foreachBatch(publish).trigger(availableNow=True).start())
     _drain(q)
     return spark.read.parquet(summary_path)

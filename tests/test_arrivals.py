@@ -68,6 +68,26 @@ def test_resumed_stream_equals_one_run(spark, name):
         assert sorted(r["row_id"] for r in resumed) == [1, 2, 4, 7]
 
 
+@pytest.mark.parametrize("name", ["daily sums", "product summary"])
+def test_running_sums_need_no_state_but_their_table(spark, name):
+    run, root = STREAMS[name], tempfile.mkdtemp(prefix="ledgerlens-arrivals-")
+    whole = {}
+    for n in range(len(DELIVERIES)):
+        _deliver(spark, f"{root}/in", [n])
+        whole[n] = _rows(run(spark, f"{root}/in", f"{root}/out", f"{root}/progress"))
+    assert not Path(f"{root}/progress/state").exists()
+    # As if the run had died between writing the last batch and noting it as done.
+    for note in Path(f"{root}/progress/commits").glob("*2*"):
+        note.unlink()
+    replayed = _rows(run(spark, f"{root}/in", f"{root}/out", f"{root}/progress"))
+    assert_same_rows(replayed, whole[2], "last batch replayed")
+    assert Path(f"{root}/progress/commits/2").exists()
+    anew = _rows(run(spark, f"{root}/in", f"{root}/out", f"{root}/progress-anew"))
+    assert_same_rows(anew, whole[2], "read again from the start")
+    if name == "daily sums":
+        assert sorted(r["n_rows"] for r in whole[2]) == [1, 2, 4]
+
+
 def test_monitor_counts_an_export_that_lands_between_its_streams_once(spark, monkeypatch):
     root = tempfile.mkdtemp(prefix="ledgerlens-arrivals-")
     _deliver(spark, f"{root}/in", [0])
